@@ -39,8 +39,11 @@ def daily_top_products(fact: DataFrame, k: int = 10) -> DataFrame:
 
 
 # ---------------------------------------------------------------- report B
-def monthly_product_kpis(fact: DataFrame) -> DataFrame:
-    """Report B as coded: per (mes, product_id) distinct customers, lines, mean and total."""
+def monthly_product_kpis(fact: DataFrame, keep_counts: bool = False) -> DataFrame:
+    """Report B as coded: per (mes, product_id) distinct customers, lines, mean and total.
+
+    ``keep_counts`` keeps ``_n``, the number of non-null line revenues behind the mean.
+    """
     return (fact.withColumn("mes", month_label("order_date"))
                 .groupBy("mes", "product_id")
                 .agg(F.count_distinct("customer_id").alias("clientes_unicos"),
@@ -49,7 +52,8 @@ def monthly_product_kpis(fact: DataFrame) -> DataFrame:
                      F.count("importe_total").alias("_n"))
                 .select("mes", "product_id", "clientes_unicos", "num_pedidos",
                         exact_mean(F.col("_total"), F.col("_n")).alias("ticket_medio"),
-                        F.col("_total").cast("decimal(38,2)").alias("total_mensual")))
+                        F.col("_total").cast("decimal(38,2)").alias("total_mensual"),
+                        *(["_n"] if keep_counts else [])))
 
 
 def orders_by(fact: DataFrame, group_cols: list, extra_keys: list[str] = ()) -> DataFrame:
@@ -88,10 +92,12 @@ def store_daily_sales(fact: DataFrame) -> DataFrame:
                 .agg(exact_sum("importe_total").alias("ventas_dia")))
 
 
-def store_outliers(fact: DataFrame, n: int = 30, z: float = 2, frame: str = "rows") -> DataFrame:
+def store_outliers(fact: DataFrame, n: int = 30, z: float = 2, frame: str = "rows",
+                   keep_sums: bool = False) -> DataFrame:
     """Report C: every store-day with trailing mean, deviation and the SI/NO flag."""
     daily = store_daily_sales(fact)
-    return trailing_outliers(daily, "store_id", "order_date", "ventas_dia", n=n, z=z, frame=frame)
+    return trailing_outliers(daily, "store_id", "order_date", "ventas_dia", n=n, z=z, frame=frame,
+                             keep_sums=keep_sums)
 
 
 def line_buckets(fact: DataFrame, n: int = 5, seed: int = 0) -> DataFrame:
