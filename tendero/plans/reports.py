@@ -25,9 +25,12 @@ from tendero.plans.sql_fact import SALES_FACT_CTE
 
 # ---------------------------------------------------------------- report A
 def daily_product_sales(fact: DataFrame) -> DataFrame:
-    """Units and exact revenue per (order_date, product_id); a null date is its own day."""
-    return fact.groupBy("order_date", "product_id").agg(
-        F.min("product_name").alias("product_name"),
+    """Units and exact revenue per (order_date, product_id); a null date is its own day.
+
+    product_name depends on product_id alone, so it is carried as a grouping key:
+    a string aggregate buffer would force a sort-based aggregate over all lines.
+    """
+    return fact.groupBy("order_date", "product_id", "product_name").agg(
         F.sum("quantity").cast("bigint").alias("unidades"),
         exact_sum("importe_total").alias("importe_total"),
     )
