@@ -34,3 +34,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     grouped = df.groupBy(*keys).agg(best, *extra)
     extra_names = [c for c in grouped.columns if c not in keys and c != "_best"]
     return grouped.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values], *extra_names)
+
+
+def latest_by(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` with each of ``values`` taken from the row of greatest ``order``.
+
+    Rows tied on ``order`` must be identical copies. One ``max_by`` per column
+    lets Spark drop the columns a consumer never reads, down to the file scan,
+    and fixed-width columns aggregate in a hash aggregate.
+    """
+    return df.groupBy(*keys).agg(*[F.max_by(F.col(v), F.col(order)).alias(v) for v in values])

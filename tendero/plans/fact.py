@@ -8,7 +8,9 @@ keeps one current row of each and joins them:
 * orders: per ``order_id`` the row with the latest ``loaded_at``;
 * products: one row per ``product_id`` (repeats agree on name and category).
 
-Plan shape: lines are de-duplicated with a map-side combined aggregate, then
+Plan shape: the current order is one ``max_by`` per column, so a report that
+needs only ``order_date`` scans only ``order_id``, ``loaded_at`` and
+``order_date`` of the headers. Lines are de-duplicated with a map-side combined aggregate, then
 shuffled once by ``order_id`` to meet the current orders, whose own aggregate
 is already hash-partitioned by ``order_id``. The product side is small next to
 the lines; Spark broadcasts it only while its measured size stays under
@@ -21,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.operators.latest import latest_per_key
+from tendero.operators.latest import latest_by, latest_per_key
 from tendero.sources.tables import read_table, sales_inputs
 
 FACT_COLUMNS = [
@@ -65,9 +67,8 @@ def sales_fact(order_lines: DataFrame, order_headers: DataFrame, products: DataF
     """
     lines = collapse_lines(order_lines.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount"))
-    orders = latest_per_key(
-        order_headers, ["order_id"], ["loaded_at"],
-        ["customer_id", "store_id", "order_date", "payment_method"])
+    orders = latest_by(order_headers, ["order_id"], "loaded_at",
+                       ["customer_id", "store_id", "order_date", "payment_method"])
     catalog = product_catalog(products)
     fact = (lines.join(orders, "order_id", "inner")
                  .join(catalog, "product_id", "inner")
