@@ -303,7 +303,7 @@ def city_monthly_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return city_monthly_revenue(load_sales_fact(spark, base), read_table(spark, base, "stores"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ check SQL
 _M = "strftime(order_date, '%Y-%m')"
 
 MONTHLY_STORE_KPIS_SQL = SALES_FACT_CTE + f"""

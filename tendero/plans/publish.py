@@ -232,7 +232,7 @@ def prefix_tables_load_job(spark: SparkSession, base: str) -> DataFrame:
     return prefix_tables_load(spark, base + "/", PREFIX_TABLES)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ check SQL
 PUBLISHED_TYPES_CONFORM_SQL = "\nUNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{dtype.simpleString()}' AS data_type"
     for table, cols in PUBLISHED_TYPES.items() for col, dtype in cols)

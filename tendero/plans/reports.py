@@ -182,7 +182,7 @@ def revenue_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
     return revenue_reconciliation(load_sales_fact(spark, base))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 DAILY_PRODUCT_SALES_SQL = SALES_FACT_CTE + """
 SELECT order_date, product_id, min(product_name) AS product_name,
        CAST(sum(quantity) AS BIGINT) AS unidades,

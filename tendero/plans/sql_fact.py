@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) of the sales fact, used as a test oracle.
+"""Check SQL (DuckDB dialect) of the sales fact, used as a test oracle.
 
-Each report's reference SQL starts with ``SALES_FACT_CTE`` and selects from
+Each report's check SQL starts with ``SALES_FACT_CTE`` and selects from
 ``fact``. The tables are expected as views named after the raw tables.
 """
 
