@@ -62,3 +62,21 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's written tables, under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/tendero/{name}/{uuid.uuid4().hex}"
+
+
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
+               min_partitions: int = 200) -> dict[str, str]:
+    """Shuffle settings sized to the input so each shuffle partition stays near the target.
+
+    The initial partition count covers the whole input at the target size; AQE
+    then coalesces small partitions and splits skewed ones at run time, so the
+    same settings serve a small day and a full history.
+    """
+    partitions = max(min_partitions, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 * 1024 * 1024)),
+    }
