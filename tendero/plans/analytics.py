@@ -149,13 +149,18 @@ def discount_band(col: str = "discount"):
 
 
 def discount_band_revenue(fact: DataFrame) -> DataFrame:
-    """Lines, revenue and mean discount per month and discount band."""
+    """Lines, revenue and mean discount per month and discount band.
+
+    The mean discount is an exact decimal sum divided once, so it does not
+    depend on the order in which partitions are added up.
+    """
     return (_dated(fact, "order_date").withColumn("mes", month_label("order_date"))
             .withColumn("band", discount_band())
             .groupBy("mes", "band")
             .agg(F.count(F.lit(1)).alias("lines"),
                  exact_sum("importe_total").alias("revenue"),
-                 F.avg("discount").alias("mean_discount")))
+                 exact_mean(F.sum(F.col("discount").cast("decimal(38,6)")), F.count("discount"))
+                 .alias("mean_discount")))
 
 
 def month_category_product_rollup(fact: DataFrame) -> DataFrame:
@@ -451,7 +456,8 @@ SELECT {_M} AS mes,
        CASE WHEN discount IS NULL THEN 'none' WHEN discount < 0.05 THEN '0-5'
             WHEN discount < 0.10 THEN '5-10' WHEN discount < 0.15 THEN '10-15'
             WHEN discount < 0.20 THEN '15-20' ELSE '20+' END AS band,
-       count(*) AS lines, CAST(sum(importe_total) AS DECIMAL(38,2)) AS revenue, avg(discount) AS mean_discount
+       count(*) AS lines, CAST(sum(importe_total) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(CAST(discount AS DECIMAL(38,6))) AS DOUBLE) / nullif(count(discount), 0) AS mean_discount
 FROM fact WHERE order_date IS NOT NULL GROUP BY 1, 2
 """
 
