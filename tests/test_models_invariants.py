@@ -58,3 +58,57 @@ def test_revenue_adds_up_across_reports(fact):
     rows = {r.source: r.revenue for r in reports.revenue_reconciliation(fact).collect()}
     assert rows["sales_fact"] == rows["daily_product_sales"] == rows["monthly_product_kpis"]
     assert rows["store_daily_sales"] == rows["fact_dated_stored"]
+
+
+def test_forecast_beats_flat_mean_on_held_out_days(spark, data_root):
+    full = load_sales_fact(spark, os.path.join(data_root, "sf0.01"))
+    last = full.agg(F.max("order_date")).first()[0]
+    cutoff = F.date_sub(F.lit(last), 14)
+    train = full.filter(F.col("order_date") <= cutoff)
+    actual = (reports.store_daily_sales(full.filter(F.col("order_date") > cutoff))
+              .select("store_id", F.col("order_date").alias("forecast_date"),
+                      F.col("ventas_dia").cast("double").alias("actual")))
+    fc = models.store_sales_forecast(train).join(actual, ["store_id", "forecast_date"], "left") \
+        .fillna(0.0, ["actual"])
+    recent = (reports.store_daily_sales(train).filter(F.col("order_date") > F.date_sub(cutoff, 28))
+              .groupBy("store_id").agg((F.sum(F.col("ventas_dia").cast("double")) / 28).alias("flat")))
+    scored = fc.join(recent, "store_id", "left").fillna(0.0, ["flat"])
+    err = scored.agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("model"),
+                     F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat")).first()
+    assert err.model <= 1.05 * err.flat
+
+
+def test_recommendations_hit_held_out_purchases(spark, data_root):
+    full = load_sales_fact(spark, os.path.join(data_root, "sf0.01")).filter(F.col("customer_id").isNotNull())
+    last = full.agg(F.max("order_date")).first()[0]
+    cutoff = F.date_sub(F.lit(last), 30)
+    train = full.filter(F.col("order_date") <= cutoff)
+    seen = train.select("customer_id", "product_id").distinct()
+    later = (full.filter(F.col("order_date") > cutoff).select("customer_id", "product_id").distinct()
+             .join(seen, ["customer_id", "product_id"], "left_anti"))
+    recs = models.product_recommendations(train, k=10).select("customer_id", "product_id")
+    popular = [r.product_id for r in train.groupBy("product_id").count().orderBy(F.desc("count"))
+               .limit(60).collect()]
+    pop = (seen.select("customer_id").distinct()
+           .select("customer_id", F.posexplode(F.array(*[F.lit(p) for p in popular])).alias("i", "product_id"))
+           .join(seen, ["customer_id", "product_id"], "left_anti"))
+    from pyspark.sql import Window
+    pop = pop.withColumn("r", F.row_number().over(Window.partitionBy("customer_id").orderBy("i"))) \
+        .filter("r <= 10").select("customer_id", "product_id")
+    hits = recs.join(later, ["customer_id", "product_id"]).count()
+    pop_hits = pop.join(later, ["customer_id", "product_id"]).count()
+    assert hits > 0 and hits >= 0.5 * pop_hits
+
+
+def test_segments_are_separated(fact):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    seg = models.customer_segments(fact, k=4)
+    feats = seg.select("segment", F.col("recency_days").cast("double").alias("r"),
+                       F.log1p(F.col("frequency").cast("double")).alias("f"),
+                       F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("m"))
+    vec = VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw").transform(feats)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
+    score = ClusteringEvaluator(predictionCol="segment", featuresCol="features").evaluate(scaled)
+    assert score > 0.25
