@@ -47,3 +47,8 @@ def md5_unit_hash(seed: int | Column, tag: str, key: str | Column) -> Column:
     s = F.lit(str(seed)) if isinstance(seed, int) else seed.cast("string")
     text = F.concat_ws(":", s, F.lit(tag), k.cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
+def bucket_of(key: str | Column, n: int, seed: int = 0, tag: str = "bucket") -> Column:
+    """Repeatable bucket 1..n of a key: 1 + (md5 prefix of '<seed>:<tag>:<key>' mod n)."""
+    return (F.pmod(md5_unit_hash(seed, tag, key), F.lit(n)) + 1).cast("int")

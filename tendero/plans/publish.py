@@ -19,6 +19,7 @@ from decimal import Decimal
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tendero.plans.fact import sales_fact
 from tendero.plans.reports import daily_top_products, monthly_product_kpis, store_outliers
@@ -46,10 +47,28 @@ def cents(col: str) -> Column:
     return F.round(F.col(col), 2).cast(MONEY)
 
 
+def conform(df: DataFrame, columns: list[tuple[str, "T.DataType"]]) -> DataFrame:
+    """Select ``columns`` in order, cast to their declared types.
+
+    Decimal targets are rounded half away from zero to their scale first, so a
+    double statistic becomes a decimal the same way in every engine.
+    """
+    out = []
+    for name, dtype in columns:
+        c = F.col(name)
+        if isinstance(dtype, T.DecimalType):
+            c = F.round(c, dtype.scale)
+        out.append(c.cast(dtype).alias(name))
+    return df.select(*out)
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list | None = None) -> DataFrame:
+    """First ``n`` rows; repeatable when ``order_by`` gives a total order."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def conform_top_products(a: DataFrame) -> DataFrame:
-    return a.select(F.col("order_date").cast("date"), F.col("product_id").cast("bigint"),
-                    "product_name", F.col("unidades").cast("int"), cents("importe_total").alias("importe_total"),
-                    F.col("ranking").cast("int"))
+    return conform(a, PUBLISHED_TYPES["consulta_a_top_productos"])
 
 
 def conform_monthly_kpis(b: DataFrame) -> DataFrame:
@@ -152,8 +171,7 @@ def jdbc_publish_roundtrip(spark: SparkSession, fact: DataFrame, url: str, props
 
 def published_preview(fact: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` rows of report A by order_date (null first) then product_id."""
-    return daily_top_products(fact).orderBy(F.col("order_date").asc_nulls_first(),
-                                            F.col("product_id").asc()).limit(n)
+    return preview(daily_top_products(fact), n, [F.col("order_date").asc_nulls_first(), F.col("product_id").asc()])
 
 
 # ------------------------------------------------------------------ files

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.functions.columns import exact_mean, exact_sum, md5_unit_hash, month_label, normalized_text, ratio
+from tendero.functions.columns import bucket_of, exact_mean, exact_sum, month_label, normalized_text, ratio
 from tendero.operators.ranking import top_k_with_ties
 from tendero.operators.rolling import trailing_outliers
 from tendero.plans.fact import load_sales_fact
@@ -103,19 +103,21 @@ def store_outliers(fact: DataFrame, n: int = 30, z: float = 2, frame: str = "row
                              keep_sums=keep_sums)
 
 
+def assign_bucket(df: DataFrame, key: str, n: int = 5, seed: int = 0, col: str = "bucket") -> DataFrame:
+    """Add a repeatable bucket 1..n from md5('<seed>:bucket:<key>'), independent of partitioning."""
+    return df.withColumn(col, bucket_of(key, n, seed))
+
+
 def line_buckets(fact: DataFrame, n: int = 5, seed: int = 0) -> DataFrame:
     """Repeatable bucket 1..n per line from md5('<seed>:bucket:<order_item_id>')."""
-    return fact.select("order_item_id",
-                       (F.pmod(md5_unit_hash(seed, "bucket", "order_item_id"), F.lit(n)) + 1)
-                       .cast("int").alias("bucket"))
+    return assign_bucket(fact, "order_item_id", n, seed).select("order_item_id", "bucket")
 
 
 def bucketed_outliers(fact: DataFrame, n_buckets: int = 5, seed: int = 0, n: int = 30,
                       z: float = 2) -> DataFrame:
     """Report C over simulated stores: the line's bucket replaces its store."""
-    bucket = (F.pmod(md5_unit_hash(seed, "bucket", "order_item_id"), F.lit(n_buckets)) + 1).cast("int")
-    daily = (fact.filter(F.col("order_date").isNotNull())
-                 .withColumn("store_id", bucket)
+    daily = (assign_bucket(fact.filter(F.col("order_date").isNotNull()), "order_item_id", n_buckets, seed,
+                           col="store_id")
                  .groupBy("store_id", "order_date")
                  .agg(exact_sum("importe_total").alias("ventas_dia")))
     return trailing_outliers(daily, "store_id", "order_date", "ventas_dia", n=n, z=z)
