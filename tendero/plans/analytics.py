@@ -181,6 +181,29 @@ def month_category_product_rollup(fact: DataFrame) -> DataFrame:
     return rolled.select("level", "mes", "category", "product_id", "revenue", "lines")
 
 
+def category_monthly_share(fact: DataFrame) -> DataFrame:
+    """Each category's share of a month's revenue and orders, and its change on the previous month.
+
+    An order counts once per category it holds, so order shares of a month can
+    add up to more than 1. share_change is the revenue share minus the
+    category's share in the previous calendar month with sales, null for the
+    first such month.
+    """
+    keyed = (_dated(fact, "order_date").withColumn("mes", month_label("order_date"))
+             .withColumn("category", normalized_text("category")))
+    per = (_per_order(keyed, ["mes", "category"])
+           .groupBy("mes", "category")
+           .agg(exact_sum("order_total").alias("revenue"), F.count(F.lit(1)).alias("orders")))
+    month = Window.partitionBy("mes")
+    orders_in_month = keyed.groupBy("mes").agg(F.count_distinct("order_id").alias("_month_orders"))
+    shares = (per.join(orders_in_month, "mes")
+              .withColumn("revenue_share", ratio(F.col("revenue"), F.sum("revenue").over(month)))
+              .withColumn("order_share", ratio(F.col("orders"), F.col("_month_orders"))))
+    trend = Window.partitionBy("category").orderBy("mes")
+    return shares.select("mes", "category", "revenue", "orders", "revenue_share", "order_share",
+                         (F.col("revenue_share") - F.lag("revenue_share").over(trend)).alias("share_change"))
+
+
 # ------------------------------------------------------------------ customers
 def customer_monthly_spend(fact: DataFrame) -> DataFrame:
     """Orders, lines and spend per customer and month."""
@@ -296,6 +319,7 @@ daily_top_categories_job = _job(daily_top_categories)
 payment_method_monthly_mix_job = _job(payment_method_monthly_mix)
 discount_band_revenue_job = _job(discount_band_revenue)
 month_category_product_rollup_job = _job(month_category_product_rollup)
+category_monthly_share_job = _job(category_monthly_share)
 customer_monthly_spend_job = _job(customer_monthly_spend)
 customer_rfm_job = _job(customer_rfm)
 new_vs_returning_monthly_job = _job(new_vs_returning_monthly)
@@ -487,3 +511,18 @@ FROM o GROUP BY 1, 2
 
 
 STORE_OUTLIER_SUMMARY_SQL = _store_outlier_summary_sql()
+
+CATEGORY_MONTHLY_SHARE_SQL = SALES_FACT_CTE + f""",
+k AS (SELECT {_M} AS mes, lower(trim(category)) AS category, order_id, importe_total
+      FROM fact WHERE order_date IS NOT NULL),
+p AS (SELECT mes, category, CAST(sum(importe_total) AS DECIMAL(38,2)) AS revenue,
+             count(DISTINCT order_id) AS orders FROM k GROUP BY 1, 2),
+m AS (SELECT mes, count(DISTINCT order_id) AS mo FROM k GROUP BY 1),
+s AS (SELECT p.*, CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY p.mes) AS DOUBLE), 0)
+                  AS revenue_share,
+             CAST(orders AS DOUBLE) / CAST(m.mo AS DOUBLE) AS order_share
+      FROM p JOIN m ON p.mes = m.mes)
+SELECT mes, category, revenue, orders, revenue_share, order_share,
+       revenue_share - lag(revenue_share) OVER (PARTITION BY category ORDER BY mes) AS share_change
+FROM s
+"""
