@@ -36,14 +36,15 @@ def local_summaries(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     schema = T.StructType([df.schema[group], df.schema[item], T.StructField("cnt", T.LongType())])
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({group: pd.Series(dtype="object"), item: pd.Series(dtype="int64"),
-                                "cnt": pd.Series(dtype="int64")})
+        summary = None
         for batch in batches:
             counts = batch.groupby([group, item], dropna=False).size().rename("cnt").reset_index()
-            merged = pd.concat([summary, counts], ignore_index=True)
-            merged = merged.groupby([group, item], dropna=False, as_index=False)["cnt"].sum()
-            summary = _reduce(merged, group, item, k)
-        yield summary[[group, item, "cnt"]]
+            if summary is not None:
+                counts = pd.concat([summary, counts], ignore_index=True)
+                counts = counts.groupby([group, item], dropna=False, as_index=False)["cnt"].sum()
+            summary = _reduce(counts, group, item, k)
+        if summary is not None:
+            yield summary[[group, item, "cnt"]]
 
     return df.select(group, item).mapInPandas(fold, schema)
 
@@ -54,7 +55,9 @@ def heavy_hitters(df: DataFrame, group: str, item: str, k: int = 999) -> DataFra
               .groupBy(group, item).agg(F.sum("cnt").alias("cnt")))
     order = Window.partitionBy(group).orderBy(F.col("cnt").desc(), F.col(item).asc())
     top = merged.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= k + 1)
-    cut = top.filter(F.col("_rn") == k + 1).select(group, F.col("cnt").alias("_cut"))
-    return (top.filter(F.col("_rn") <= k).join(cut, group, "left")
-               .select(group, item, (F.col("cnt") - F.coalesce(F.col("_cut"), F.lit(0))).alias("cnt_est"))
+    # The (k+1)-th counter of the group, read off the already limited rows, so
+    # the summaries are computed once rather than once per branch of a join.
+    cut = F.max(F.when(F.col("_rn") == k + 1, F.col("cnt"))).over(Window.partitionBy(group))
+    return (top.withColumn("_cut", F.coalesce(cut, F.lit(0))).filter(F.col("_rn") <= k)
+               .select(group, item, (F.col("cnt") - F.col("_cut")).alias("cnt_est"))
                .filter(F.col("cnt_est") > 0))
