@@ -31,7 +31,7 @@ def _dated(fact: DataFrame, *required: str) -> DataFrame:
 
 
 def _per_order(df: DataFrame, keys: list[str], carry: list[str] = ()) -> DataFrame:
-    """One row per (keys, order_id): exact revenue, line count, distinct products."""
+    """One row per (keys, order_id) with the order's exact revenue and line count."""
     return df.groupBy(*keys, "order_id", *carry).agg(
         F.sum("importe_total").alias("order_total"),
         F.count(F.lit(1)).alias("order_lines"))
