@@ -124,7 +124,17 @@ def bucketed_outliers(fact: DataFrame, n_buckets: int = 5, seed: int = 0, n: int
 
 
 def revenue_reconciliation(fact: DataFrame) -> DataFrame:
-    """Revenue and row counts of the fact and of reports A, B and C, one row per source."""
+    """Revenue and row counts of the fact and of reports A, B and C, one row per source.
+
+    The five totals read the same fact with different column subsets, so Spark
+    could not share one plan between them; the fact is built once and written
+    as Parquet under the checkpoint folder, and all totals read that copy.
+    """
+    from tendero.session import materialize
+
+    fact = materialize(fact.select("order_date", "product_id", "product_name", "customer_id", "store_id",
+                                   "quantity", "importe_total"), "reconciliation_fact")
+
     def total(df: DataFrame, source: str, col: str) -> DataFrame:
         return df.agg(exact_sum(col).alias("revenue"), F.count(F.lit(1)).alias("rows")).select(
             F.lit(source).alias("source"), "revenue", "rows")

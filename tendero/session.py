@@ -80,3 +80,15 @@ def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
         "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 * 1024 * 1024)),
     }
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but stores columnar files, which are
+    cheaper to write and to scan; later jobs read the copy instead of
+    recomputing the plan, and a lost executor recovers from the files.
+    """
+    path = scratch_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
