@@ -1,10 +1,10 @@
 """Command line for the scheduled jobs.
 
-    spark-submit -m tendero analytics --source s3a://bucket/raw --url jdbc:mysql://host/db
-    spark-submit -m tendero deliveries --source s3a://bucket/raw --state s3a://bucket/state/deliveries
-    spark-submit -m tendero synthetic --out s3a://bucket/synthetic --orders 4000 --customers 500
+    python -m tendero analytics --source s3a://bucket/raw --url jdbc:mysql://host/db
+    python -m tendero deliveries --source s3a://bucket/raw --state s3a://bucket/state/deliveries
+    python -m tendero synthetic --out s3a://bucket/synthetic --orders 4000 --customers 500
 
-(or ``python -m tendero ...`` with a local Spark). ``analytics`` reads the raw
+(on a cluster: ``spark-submit --py-files tendero.zip tendero/__main__.py ...``). ``analytics`` reads the raw
 tables under ``--source`` (Parquet, or CSV with ``--format csv``), builds the
 sales fact once and replaces the three result tables; the database user and
 password come from RESULTS_DB_USER and RESULTS_DB_PASSWORD and the job stops
