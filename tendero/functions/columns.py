@@ -52,3 +52,16 @@ def md5_unit_hash(seed: int | Column, tag: str, key: str | Column) -> Column:
 def bucket_of(key: str | Column, n: int, seed: int = 0, tag: str = "bucket") -> Column:
     """Repeatable bucket 1..n of a key: 1 + (md5 prefix of '<seed>:<tag>:<key>' mod n)."""
     return (F.pmod(md5_unit_hash(seed, tag, key), F.lit(n)) + 1).cast("int")
+
+
+def as_date(df, name: str) -> Column:
+    """Column ``name`` of ``df`` as a date: text is parsed as yyyy-MM-dd (malformed text
+    becomes null), timestamps keep their calendar day, dates pass through."""
+    from pyspark.sql import types as T
+
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.StringType):
+        return F.try_to_date(F.col(name), "yyyy-MM-dd")
+    if isinstance(dtype, T.DateType):
+        return F.col(name)
+    return F.col(name).cast("date")

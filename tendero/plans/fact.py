@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendero.functions.columns import as_date
 from tendero.operators.latest import latest_by, latest_per_key
 from tendero.sources.tables import read_table, sales_inputs
 
@@ -62,12 +63,14 @@ def sales_fact(order_lines: DataFrame, order_headers: DataFrame, products: DataF
     """Current lines joined to their current order and product, with line revenue.
 
     Orphan lines (no order) and unknown products drop out; orders without
-    lines give nothing. ``importe_total = quantity * unit_price`` exactly, null
+    lines give nothing. An order_date given as text (a type-inferring CSV read)
+    is parsed as yyyy-MM-dd, malformed text becoming null. ``importe_total = quantity * unit_price`` exactly, null
     when either is null; the discount is already inside ``unit_price``.
     """
     lines = collapse_lines(order_lines.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount"))
-    orders = latest_by(order_headers, ["order_id"], "loaded_at",
+    headers = order_headers.withColumn("order_date", as_date(order_headers, "order_date"))
+    orders = latest_by(headers, ["order_id"], "loaded_at",
                        ["customer_id", "store_id", "order_date", "payment_method"])
     catalog = product_catalog(products)
     fact = (lines.join(orders, "order_id", "inner")
