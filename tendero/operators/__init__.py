@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: latest version per key, top-k with ties, trailing-frame outliers,
+distributed running totals and mergeable heavy-hitter summaries."""
