@@ -59,24 +59,33 @@ def product_catalog(products: DataFrame) -> DataFrame:
         F.min("product_name").alias("product_name"), F.min("category").alias("category"))
 
 
-def sales_fact(order_lines: DataFrame, order_headers: DataFrame, products: DataFrame) -> DataFrame:
-    """Current lines joined to their current order and product, with line revenue.
+def lines_with_orders(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Current lines joined to their current order, with line revenue; products not yet joined.
 
-    Orphan lines (no order) and unknown products drop out; orders without
-    lines give nothing. An order_date given as text (a type-inferring CSV read)
-    is parsed as yyyy-MM-dd, malformed text becoming null. ``importe_total = quantity * unit_price`` exactly, null
-    when either is null; the discount is already inside ``unit_price``.
+    Reports grouped by product_id aggregate this first and join the catalog to
+    the groups: the sales fact's product join then touches day-product groups
+    instead of every line, which Spark does not do on its own.
     """
     lines = collapse_lines(order_lines.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount"))
     headers = order_headers.withColumn("order_date", as_date(order_headers, "order_date"))
     orders = latest_by(headers, ["order_id"], "loaded_at",
                        ["customer_id", "store_id", "order_date", "payment_method"])
-    catalog = product_catalog(products)
-    fact = (lines.join(orders, "order_id", "inner")
-                 .join(catalog, "product_id", "inner")
+    return (lines.join(orders, "order_id", "inner")
                  .withColumn("importe_total",
                              (F.col("quantity") * F.col("unit_price")).cast("decimal(26,2)")))
+
+
+def sales_fact(order_lines: DataFrame, order_headers: DataFrame, products: DataFrame) -> DataFrame:
+    """Current lines joined to their current order and product, with line revenue.
+
+    Orphan lines (no order) and unknown products drop out; orders without
+    lines give nothing. An order_date given as text (a type-inferring CSV read)
+    is parsed as yyyy-MM-dd, malformed text becoming null. ``importe_total = quantity * unit_price`` exactly, null
+    when either is null; the discount is already inside ``unit_price``.
+    """
+    catalog = product_catalog(products)
+    fact = lines_with_orders(order_lines, order_headers).join(catalog, "product_id", "inner")
     return fact.select(*FACT_COLUMNS)
 
 

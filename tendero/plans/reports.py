@@ -36,6 +36,21 @@ def daily_product_sales(fact: DataFrame) -> DataFrame:
     )
 
 
+def daily_product_sales_by_product(lines_orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """daily_product_sales from lines joined to orders, aggregated before the product join.
+
+    Equal to daily_product_sales over the sales fact: grouping by product_id
+    first and inner-joining the catalog to the groups drops the same unknown
+    products and attaches the same names, with a join input of day-product
+    groups instead of lines.
+    """
+    per = lines_orders.groupBy("order_date", "product_id").agg(
+        F.sum("quantity").cast("bigint").alias("unidades"),
+        exact_sum("importe_total").alias("importe_total"))
+    return per.join(catalog.select("product_id", "product_name"), "product_id", "inner").select(
+        "order_date", "product_id", "product_name", "unidades", "importe_total")
+
+
 def daily_top_products(fact: DataFrame, k: int = 10) -> DataFrame:
     """Report A: per day, products with rank <= k by revenue (ties kept, nulls last)."""
     return top_k_with_ties(daily_product_sales(fact), ["order_date"], "importe_total", k)
@@ -59,6 +74,27 @@ def monthly_product_kpis(fact: DataFrame, keep_counts: bool = False) -> DataFram
                         *(["_n"] if keep_counts else [])))
 
 
+def monthly_product_kpis_by_product(lines_orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """monthly_product_kpis aggregated before the product join.
+
+    Lines are first reduced to (mes, product_id, customer_id) groups; the
+    catalog is joined to those, and distinct customers become a plain count of
+    non-null customer groups, so no distinct aggregate is needed.
+    """
+    first = (lines_orders.withColumn("mes", month_label("order_date"))
+             .groupBy("mes", "product_id", "customer_id")
+             .agg(F.count(F.lit(1)).alias("_lines"), F.sum("importe_total").alias("_t"),
+                  F.count("importe_total").alias("_nn")))
+    known = first.join(catalog.select("product_id"), "product_id", "left_semi")
+    return (known.groupBy("mes", "product_id")
+            .agg(F.count("customer_id").alias("clientes_unicos"),
+                 F.sum("_lines").cast("bigint").alias("num_pedidos"),
+                 F.sum("_t").alias("_total"), F.sum("_nn").cast("bigint").alias("_n"))
+            .select("mes", "product_id", "clientes_unicos", "num_pedidos",
+                    exact_mean(F.col("_total"), F.col("_n")).alias("ticket_medio"),
+                    F.col("_total").cast("decimal(38,2)").alias("total_mensual")))
+
+
 def orders_by(fact: DataFrame, group_cols: list, extra_keys: list[str] = ()) -> DataFrame:
     """Collapse fact lines to one row per order within each group.
 
@@ -154,16 +190,25 @@ def revenue_reconciliation(fact: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
+def _lines_orders_catalog(spark: SparkSession, base: str):
+    from tendero.plans.fact import lines_with_orders, product_catalog
+    from tendero.sources.tables import sales_inputs
+
+    lines, headers, products = sales_inputs(spark, base)
+    return lines_with_orders(lines, headers), product_catalog(products)
+
+
 def daily_product_sales_job(spark: SparkSession, base: str) -> DataFrame:
-    return daily_product_sales(load_sales_fact(spark, base))
+    return daily_product_sales_by_product(*_lines_orders_catalog(spark, base))
 
 
 def daily_top_products_job(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    return daily_top_products(load_sales_fact(spark, base), k)
+    return top_k_with_ties(daily_product_sales_by_product(*_lines_orders_catalog(spark, base)),
+                           ["order_date"], "importe_total", k)
 
 
 def monthly_product_kpis_job(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_product_kpis(load_sales_fact(spark, base))
+    return monthly_product_kpis_by_product(*_lines_orders_catalog(spark, base))
 
 
 def monthly_category_kpis_job(spark: SparkSession, base: str) -> DataFrame:

@@ -133,3 +133,19 @@ def test_report_a_plan_limits_before_the_shuffle(spark, small_fact):
     plan = reports.daily_top_products(small_fact)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_aggregating_before_the_product_join_gives_the_same_reports(spark, data_root):
+    import os
+
+    from tendero.plans.fact import lines_with_orders, product_catalog
+    from tendero.sources.tables import sales_inputs
+
+    lines, headers, products = sales_inputs(spark, os.path.join(data_root, "odd"))
+    fact = sales_fact(lines, headers, products)
+    lo, catalog = lines_with_orders(lines, headers), product_catalog(products)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+    assert rows(reports.daily_product_sales_by_product(lo, catalog)) == rows(reports.daily_product_sales(fact))
+    assert rows(reports.monthly_product_kpis_by_product(lo, catalog)) == rows(reports.monthly_product_kpis(fact))
