@@ -50,12 +50,20 @@ def monthly_store_kpis(fact: DataFrame) -> DataFrame:
                   .withColumn("ticket_medio", ratio(F.col("total_mensual"), F.col("num_pedidos"))))
 
 
-def store_month_top_products(fact: DataFrame, k: int = 5) -> DataFrame:
-    """Each store's k best products by revenue per month, ties kept."""
+def store_month_top_products(fact: DataFrame, k: int = 5, catalog: DataFrame | None = None) -> DataFrame:
+    """Each store's k best products by revenue per month, ties kept.
+
+    With ``catalog`` the input is lines joined to orders (not yet to products):
+    they are aggregated per (mes, store_id, product_id) first and the catalog is
+    semi-joined to the groups, which drops the same unknown products.
+    """
     per = (_dated(fact, "store_id", "order_date").withColumn("mes", month_label("order_date"))
            .groupBy("mes", "store_id", "product_id")
            .agg(F.sum("quantity").cast("bigint").alias("unidades"),
                 exact_sum("importe_total").alias("importe_total")))
+    if catalog is not None:
+        per = per.join(catalog.select("product_id"), "product_id", "left_semi").select(
+            "mes", "store_id", "product_id", "unidades", "importe_total")
     return top_k_with_ties(per, ["mes", "store_id"], "importe_total", k)
 
 
@@ -279,14 +287,20 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
                     "distinct_products_mean"))
 
 
-def product_abc_classes(fact: DataFrame, a: str = "0.80", b: str = "0.95") -> DataFrame:
+def product_abc_classes(fact: DataFrame, a: str = "0.80", b: str = "0.95",
+                        catalog: DataFrame | None = None) -> DataFrame:
     """A/B/C class of each product by cumulative share of total revenue.
 
+    With ``catalog`` the input is lines joined to orders, aggregated per product
+    before the catalog is semi-joined.
+
     Products are ordered by revenue descending then product_id; the class test
     ``cum_share <= bound`` is made exactly as ``running <= bound * total``.
     """
     per = fact.groupBy("product_id").agg(
         F.coalesce(exact_sum("importe_total"), F.lit(0).cast(TOTAL)).alias("revenue"))
+    if catalog is not None:
+        per = per.join(catalog.select("product_id"), "product_id", "left_semi")
     total = per.agg(F.sum("revenue")).first()[0]
     ranked = running_total(per, [F.col("revenue").desc(), F.col("product_id").asc()], "revenue")
     positive = total is not None and total > 0
@@ -309,7 +323,19 @@ def _job(fn):
 
 
 monthly_store_kpis_job = _job(monthly_store_kpis)
-store_month_top_products_job = _job(store_month_top_products)
+def _pushed(fn):
+    def run(spark: SparkSession, base: str) -> DataFrame:
+        from tendero.plans.fact import lines_with_orders, product_catalog
+        from tendero.sources.tables import sales_inputs
+
+        lines, headers, products = sales_inputs(spark, base)
+        return fn(lines_with_orders(lines, headers), catalog=product_catalog(products))
+    run.__name__ = f"{fn.__name__}_job"
+    run.__doc__ = f"{fn.__name__} over the tables under ``base``, aggregated before the product join."
+    return run
+
+
+store_month_top_products_job = _pushed(store_month_top_products)
 store_rolling_7d_revenue_job = _job(store_rolling_7d_revenue)
 store_weekly_sales_job = _job(store_weekly_sales)
 store_outlier_summary_job = _job(store_outlier_summary)
@@ -325,7 +351,7 @@ customer_rfm_job = _job(customer_rfm)
 new_vs_returning_monthly_job = _job(new_vs_returning_monthly)
 cohort_retention_job = _job(cohort_retention)
 basket_size_distribution_job = _job(basket_size_distribution)
-product_abc_classes_job = _job(product_abc_classes)
+product_abc_classes_job = _pushed(product_abc_classes)
 
 
 def city_monthly_revenue_job(spark: SparkSession, base: str) -> DataFrame:
