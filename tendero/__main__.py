@@ -8,9 +8,8 @@ On a cluster: ``spark-submit --py-files tendero.zip tendero/__main__.py ...``.
 
 ``analytics`` reads the raw tables under ``--source`` (Parquet, or CSV with
 ``--format csv``), builds the sales fact once and replaces the three result
-tables; the database user and
-password come from RESULTS_DB_USER and RESULTS_DB_PASSWORD and the job stops
-if either is missing. ``deliveries`` applies raw CSV deliveries batch by batch
+tables; the database user and password come from RESULTS_DB_USER and
+RESULTS_DB_PASSWORD and the job stops if either is missing. ``deliveries`` applies raw CSV deliveries batch by batch
 and can be stopped and rerun with the same ``--state``. ``synthetic`` writes
 CSV tables of generated customers, products, stores, orders and lines.
 """
