@@ -239,6 +239,30 @@ def customer_rfm(fact: DataFrame, as_of=None) -> DataFrame:
                       "frequency", "monetary")
 
 
+def customer_repeat_interval(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days between a customer's consecutive orders: median, mean, and the next expected order.
+
+    Orders are placed in one global order by (customer_id, order_date,
+    order_id) and each takes its predecessor's date without a per-customer
+    window (see previous_in_order), so a customer with a large share of all
+    orders never sits in one task; the median comes from mergeable
+    percentile_approx summaries. Customers with a single order get null gaps.
+    """
+    from tendero.operators.running import previous_in_order
+
+    orders = (_dated(fact, "customer_id", "order_date")
+              .select("customer_id", "order_id", "order_date").distinct())
+    prev = previous_in_order(orders, [F.col("customer_id"), F.col("order_date"), F.col("order_id")],
+                             "customer_id", "order_date", "prev_date")
+    gaps = prev.withColumn("gap", F.datediff("order_date", "prev_date"))
+    per = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.percentile_approx("gap", 0.5, accuracy).cast("int").alias("median_gap_days"),
+        exact_mean(F.sum("gap"), F.count("gap")).alias("mean_gap_days"),
+        F.max("order_date").alias("last_order_date"))
+    return per.withColumn("next_order_expected", F.date_add("last_order_date", F.col("median_gap_days")))
+
+
 def _customer_months(fact: DataFrame) -> DataFrame:
     """One row per (customer_id, mes) with revenue, plus the customer's first month."""
     cm = (_dated(fact, "customer_id", "order_date").withColumn("mes", month_label("order_date"))
@@ -348,6 +372,7 @@ month_category_product_rollup_job = _job(month_category_product_rollup)
 category_monthly_share_job = _job(category_monthly_share)
 customer_monthly_spend_job = _job(customer_monthly_spend)
 customer_rfm_job = _job(customer_rfm)
+customer_repeat_interval_job = _job(customer_repeat_interval)
 new_vs_returning_monthly_job = _job(new_vs_returning_monthly)
 cohort_retention_job = _job(cohort_retention)
 basket_size_distribution_job = _job(basket_size_distribution)
@@ -552,3 +577,14 @@ SELECT mes, category, revenue, orders, revenue_share, order_share,
        revenue_share - lag(revenue_share) OVER (PARTITION BY category ORDER BY mes) AS share_change
 FROM s
 """
+
+CUSTOMER_REPEAT_INTERVAL_SQL = SALES_FACT_CTE + """,
+o AS (SELECT DISTINCT customer_id, order_id, order_date FROM fact
+      WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+g AS (SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS gap
+      FROM o)
+SELECT customer_id, count(*) AS orders, CAST(quantile_disc(gap, 0.5) AS INTEGER) AS median_gap_days,
+       CAST(sum(gap) AS DOUBLE) / nullif(count(gap), 0) AS mean_gap_days, max(order_date) AS last_order_date,
+       max(order_date) + CAST(quantile_disc(gap, 0.5) AS INTEGER) AS next_order_expected
+FROM g GROUP BY 1
+"""

@@ -117,3 +117,21 @@ def test_running_total_across_many_partitions(spark):
     pdf["position"] = np.arange(1, len(pdf) + 1)
     merged = out.merge(pdf, on="k", suffixes=("", "_want"))
     assert (merged.running == merged.running_want).all() and (merged.position == merged.position_want).all()
+
+
+def test_previous_in_order_matches_lag_with_a_hot_key(spark):
+    from tendero.operators.running import previous_in_order
+
+    df = spark.range(0, 6000, numPartitions=9).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 97 + 1).alias("k"),
+        F.col("id").alias("t"), (F.col("id") * 7 % 1000).alias("v"))
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = previous_in_order(df, [F.col("k"), F.col("t")], "k", "v").toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = df.toPandas().sort_values(["k", "t"])
+    want["previous"] = want.groupby("k").v.shift(1)
+    merged = got.merge(want, on=["k", "t"], suffixes=("", "_want"))
+    assert len(merged) == 6000
+    assert ((merged.previous == merged.previous_want) | (merged.previous.isna() & merged.previous_want.isna())).all()
