@@ -110,6 +110,16 @@ class Words:
         return row, np.arange(len(self.starts)) - self.bounds[:-1][row]
 
 
+def repeated(codes: np.ndarray) -> np.ndarray:
+    """Mask of the values that occur more than once."""
+    out = np.zeros(len(codes), dtype=bool)
+    order = np.argsort(codes, kind="stable")
+    same = np.flatnonzero(codes[order][1:] == codes[order][:-1])
+    out[order[same]] = True
+    out[order[same + 1]] = True
+    return out
+
+
 def pack(values: np.ndarray) -> bytes:
     """Bytes of an integer array by byte position, so that equal high bytes compress away in a shuffle."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendero.llm.arrays import pack, slices, unions, unpack
+from tendero.llm.arrays import pack, repeated, slices, unions, unpack
 from tendero.session import ensure_checkpoint_dir
 
 # Fingerprints held by a task before it writes them out, and wanted per bucket.
@@ -74,68 +74,70 @@ def repeated_spans(texts: DataFrame, emit: Emit, buckets: int, before: int, afte
             yield from settled(*map(np.concatenate, zip(*held)))
 
     def settled(codes, keys, positions):
-        order = np.argsort(codes, kind="stable")
-        same = codes[order][1:] == codes[order][:-1]
-        again, followed = np.r_[False, same], np.r_[same, False]
-        repeated = np.zeros(len(codes), dtype=bool)
-        repeated[order[again | followed]] = True
-        heads = codes[order[followed & ~again]]
+        known = repeated(codes)
+        heads = np.unique(codes[known])
         for b, (code, key, position, head, done_key, done_position) in parts(
-                codes[~repeated], keys[~repeated], positions[~repeated], heads,
-                keys[repeated], positions[repeated]):
+                codes[~known], keys[~known], positions[~known], heads, keys[known], positions[known]):
             yield pa.RecordBatch.from_pydict({
                 "bucket": pa.array([b], pa.int32()), "codes": [pack(code)], "row_steps": [steps(key)],
                 "positions": [pack(position)], "heads": [pack(head)], "done_rows": [steps(done_key)],
                 "done_positions": [pack(done_position)]})
 
     def parts(codes, keys, positions, heads, done_keys, done_positions):
-        one, two, three = bucket_of(codes), bucket_of(heads), np.abs(done_keys) % buckets
-        groups = [grouped(one, codes, keys, positions), grouped(two, heads),
-                  grouped(three, done_keys, done_positions)]
+        one, two, three = bucket_of(codes, buckets), bucket_of(heads, buckets), np.abs(done_keys) % buckets
+        groups = [grouped(buckets, one, codes, keys, positions), grouped(buckets, two, heads),
+                  grouped(buckets, three, done_keys, done_positions)]
         for b in range(buckets):
             row = [a for arrays, edges in groups for a in (x[edges[b]:edges[b + 1]] for x in arrays)]
             if any(len(a) for a in row):
                 yield b, row
 
-    def bucket_of(codes):
-        return ((codes >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
-
-    def grouped(bucket, *arrays):
-        order = np.argsort(bucket.astype(np.int32), kind="stable")
-        return [a[order] for a in arrays], np.searchsorted(bucket[order], np.arange(buckets + 1))
-
     def meet(table: pa.Table) -> pa.Table:
         codes, heads = unpack(table["codes"], np.uint64), unpack(table["heads"], np.uint64)
         keys, positions = rows(table["row_steps"]), unpack(table["positions"], np.int32)
-        both = np.concatenate([codes, heads])
-        order = np.argsort(both, kind="stable")
-        same = both[order][1:] == both[order][:-1]
-        hit = np.zeros(len(both), dtype=bool)
-        hit[order[np.r_[False, same] | np.r_[same, False]]] = True
-        hit = hit[:len(codes)]
+        hit = repeated(np.concatenate([codes, heads]))[:len(codes)]
         keys = np.concatenate([keys[hit], rows(table["done_rows"])])
         positions = np.concatenate([positions[hit], unpack(table["done_positions"], np.int32)])
         order = np.lexsort((positions, keys))
         keys, positions = keys[order], positions[order]
-        (arrays, edges) = grouped(np.abs(keys) % buckets, keys, positions)
+        (arrays, edges) = grouped(buckets, np.abs(keys) % buckets, keys, positions)
         out = [(b, *(a[edges[b]:edges[b + 1]] for a in arrays)) for b in range(buckets) if edges[b] < edges[b + 1]]
         return pa.table({"bucket": pa.array([b for b, _, _ in out], pa.int32()),
                          "row_steps": pa.array([steps(k) for _, k, _ in out], pa.binary()),
                          "positions": pa.array([pack(p) for _, _, p in out], pa.binary())})
 
+    spread = texts.mapInArrow(settle, "bucket int, codes binary, row_steps binary, positions binary, "
+                                      "heads binary, done_rows binary, done_positions binary")
+    met = spread.groupBy("bucket").applyInArrow(meet, "bucket int, row_steps binary, positions binary")
+    return merged_spans(met, before, after)
+
+
+def merged_spans(found: DataFrame, before: int = 0, after: int | None = None) -> DataFrame:
+    """One row of merged spans per document, from packed rows of a bucket of documents.
+
+    ``found`` has bucket, row_steps and positions, and, if ``after`` is None,
+    lengths of the spans that start there.
+    """
     def merge(table: pa.Table) -> pa.Table:
         keys, positions = rows(table["row_steps"]), unpack(table["positions"], np.int32)
+        ends = positions + (unpack(table["lengths"], np.int32) if after is None else after)
         order = np.lexsort((positions, keys))
-        keys, positions = keys[order], positions[order]
-        starts, ends, keys = unions(np.maximum(positions - before, 0), positions + after, keys)
+        starts, ends, keys = unions(np.maximum(positions - before, 0)[order], ends[order], keys[order])
         edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]) if len(keys) else np.zeros(1, int)
         lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(a, pa.int32())) for a in (starts, ends)]
         return pa.table({"row_key": pa.array(keys[edges[:-1]], pa.int64()), "starts": lists[0], "ends": lists[1]})
 
-    spread = texts.mapInArrow(settle, "bucket int, codes binary, row_steps binary, positions binary, "
-                                      "heads binary, done_rows binary, done_positions binary")
-    met = spread.groupBy("bucket").applyInArrow(meet, "bucket int, row_steps binary, positions binary")
-    return met.groupBy("bucket").applyInArrow(merge, SPANS)
+    return found.groupBy("bucket").applyInArrow(merge, SPANS)
+
+
+def grouped(buckets: int, bucket: np.ndarray, *arrays: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The arrays in order of bucket, and where each bucket begins."""
+    order = np.argsort(bucket.astype(np.int32), kind="stable")
+    return [a[order] for a in arrays], np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
+def bucket_of(codes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((codes >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
 
 
 def steps(keys: np.ndarray) -> bytes:
