@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 17
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -58,11 +58,11 @@ def _powers(length: int, base: int) -> np.ndarray:
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
-    values = values ^ (values >> np.uint64(32))
-    values *= np.uint64(0xD6E8FEB86659FD93)
+    for _ in range(2):
+        values ^= values >> np.uint64(32)
+        values *= np.uint64(0xD6E8FEB86659FD93)
     values ^= values >> np.uint64(32)
-    values *= np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+    return values
 
 
 class Fingerprints:
@@ -78,6 +78,19 @@ class Fingerprints:
         return _mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts]
                       + (ends - starts).astype(np.uint64))
 
+    def windows(self, length: int) -> np.ndarray:
+        """Fingerprints of all stretches of ``length`` codes, by start."""
+        count = max(0, len(self._sums) - length)
+        codes = self._sums[length:length + count] - self._sums[:count]
+        codes *= self._inverse[:count]
+        codes += np.uint64(length)
+        return _mixed(codes)
+
+
+def spread(codes: np.ndarray) -> np.ndarray:
+    """Deal out values that lie close together, such as minima, over the whole range; one to one."""
+    return codes * _ODD
+
 
 def byte_fingerprints(data: np.ndarray) -> Fingerprints:
     return Fingerprints(_BYTE_CODES[data])
@@ -113,13 +126,20 @@ class Words:
 def repeated(codes: np.ndarray) -> np.ndarray:
     """Mask of the values that occur more than once."""
     out = np.zeros(len(codes), dtype=bool)
-    order = np.argsort(codes, kind="stable")
-    same = np.flatnonzero(codes[order][1:] == codes[order][:-1])
+    order = np.argsort(codes)
+    ordered = codes[order]
+    same = np.flatnonzero(ordered[1:] == ordered[:-1])
     out[order[same]] = True
     out[order[same + 1]] = True
     return out
 
 
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The different values in order."""
+    codes = np.sort(codes)
+    return codes[np.r_[True, codes[1:] != codes[:-1]]] if len(codes) else codes
+
+
 def pack(values: np.ndarray) -> bytes:
     """Bytes of an integer array by byte position, so that equal high bytes compress away in a shuffle."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendero.llm.arrays import pack, repeated, slices, unions, unpack
+from tendero.llm.arrays import distinct, pack, repeated, slices, unions, unpack
 from tendero.session import ensure_checkpoint_dir
 
 # Fingerprints held by a task before it writes them out, and wanted per bucket.
@@ -75,7 +75,7 @@ def repeated_spans(texts: DataFrame, emit: Emit, buckets: int, before: int, afte
 
     def settled(codes, keys, positions):
         known = repeated(codes)
-        heads = np.unique(codes[known])
+        heads = distinct(codes[known])
         for b, (code, key, position, head, done_key, done_position) in parts(
                 codes[~known], keys[~known], positions[~known], heads, keys[known], positions[known]):
             yield pa.RecordBatch.from_pydict({
@@ -108,7 +108,7 @@ def repeated_spans(texts: DataFrame, emit: Emit, buckets: int, before: int, afte
 
     spread = texts.mapInArrow(settle, "bucket int, codes binary, row_steps binary, positions binary, "
                                       "heads binary, done_rows binary, done_positions binary")
-    met = spread.groupBy("bucket").applyInArrow(meet, "bucket int, row_steps binary, positions binary")
+    met = spread.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(meet, "bucket int, row_steps binary, positions binary")
     return merged_spans(met, before, after)
 
 
@@ -132,7 +132,7 @@ def merged_spans(found: DataFrame, before: int = 0, after: int | None = None) ->
 
 def grouped(buckets: int, bucket: np.ndarray, *arrays: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The arrays in order of bucket, and where each bucket begins."""
-    order = np.argsort(bucket.astype(np.int32), kind="stable")
+    order = np.argsort(bucket.astype(np.uint16 if buckets < 1 << 16 else np.int32), kind="stable")
     return [a[order] for a in arrays], np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 

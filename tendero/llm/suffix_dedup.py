@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm.arrays import byte_fingerprints, covered, pack, repeated, slices, unions, unpack
+from tendero.llm.arrays import byte_fingerprints, covered, pack, repeated, slices, spread, unions, unpack
 from tendero.llm.repeats import (bucket_count, bucket_of, grouped, join_spans, keyed_texts, merged_spans,
                                  repeated_spans, rows, steps, inside, text_bytes)
 
@@ -40,13 +40,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def grams(data, offsets):
         """Fingerprints of all grams, each string's smallest one, and which positions start a whole string."""
-        size = len(data)
-        end = np.repeat(offsets[1:], np.diff(offsets))
-        at = np.arange(size)
-        codes = np.full(size, _LAST)
-        whole = at[at + gram <= end]
-        codes[whole] = byte_fingerprints(data).of(whole, whole + gram)
-        return codes, _sliding(np.minimum, codes, reach, _LAST), at + length <= end
+        codes, whole = np.full(len(data), _LAST), np.ones(len(data), dtype=bool)
+        found = byte_fingerprints(data).windows(gram)
+        codes[:len(found)] = found
+        for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            codes[max(low, high - gram + 1):high] = _LAST
+            whole[max(low, high - length + 1):high] = False
+        return codes, _sliding(np.minimum, codes, reach, _LAST), whole
 
     def anchors(_, data, offsets):
         codes, least, whole = grams(data, offsets)
@@ -54,7 +54,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         best = _sliding(np.maximum, np.where(whole, least, 0)[::-1], reach, np.uint64(0))[::-1]
         take = np.flatnonzero((codes == best) & (best > 0))
         row = np.searchsorted(offsets, take, side="right") - 1
-        return codes[take], row, take - offsets[row]
+        return spread(codes[take]), row, take - offsets[row]
 
     def stretches(batches):
         held, size = [], 0
@@ -70,7 +70,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
             ends = np.flatnonzero(near & ~np.r_[same, False]) + length if len(near) else starts
             keys = batch.column("row_key").to_numpy(zero_copy_only=False).astype(np.int64)
             held += [(int(g), data[a:b].tobytes(), k, p) for g, a, b, k, p in
-                     zip(least[starts], starts, ends, keys[row[starts]].tolist(), position[starts].tolist())]
+                     zip(spread(least[starts]), starts, ends, keys[row[starts]].tolist(), position[starts].tolist())]
             size += int((ends - starts).sum())
             if size >= RUN_BYTES:
                 yield from run(held)
@@ -153,7 +153,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     runs = join_spans(texts, near, "inner").mapInArrow(
         stretches, "bucket int, common binary, sizes binary, rest binary, row_steps binary, positions binary, "
                    "done_rows binary, done_positions binary, done_sizes binary")
-    spans = merged_spans(runs.groupBy("bucket").applyInArrow(
+    spans = merged_spans(runs.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(
         compare, "bucket int, row_steps binary, positions binary, lengths binary"))
     doc_id = texts.schema["doc_id"].dataType.simpleString()
     return join_spans(texts, spans, "left").mapInArrow(
