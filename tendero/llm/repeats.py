@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendero.llm.arrays import distinct, pack, repeated, slices, unions, unpack
@@ -150,12 +150,17 @@ def rows(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
 
 
+def checked_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str, row_bytes: Column | int) -> DataFrame:
+    """Join with a table that is written first; it is broadcast if its measured size allows that, else shuffled."""
+    ensure_checkpoint_dir(left.sparkSession)
+    right = right.checkpoint()
+    size = right.agg(F.sum(F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes)).first()[0] or 0
+    return left.join(F.broadcast(right) if size <= BROADCAST_BYTES else right, on, how)
+
+
 def join_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Add the spans to their documents, by broadcast if the measured size of the spans allows it."""
-    ensure_checkpoint_dir(texts.sparkSession)
-    spans = spans.checkpoint()
-    size = spans.agg(F.sum(F.size("starts") * 8 + 64)).first()[0] or 0
-    return texts.join(F.broadcast(spans) if size <= BROADCAST_BYTES else spans, "row_key", how)
+    """Add the spans to their documents."""
+    return checked_join(texts, spans, "row_key", how, F.size("starts") * 8 + 64)
 
 
 def inside(batch: pa.RecordBatch, row: np.ndarray, position: np.ndarray, limits: np.ndarray) -> np.ndarray:
