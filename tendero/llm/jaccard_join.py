@@ -110,44 +110,51 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Enough similar pairs (a, b) to connect every two documents that similar pairs connect."""
-    grams = sets.select("doc", "n", F.size("codes").alias("repeated"), F.explode("codes").alias("code"))
+    grams = sets.select("doc", "n", F.explode("codes").alias("code"))
     counts = grams.groupBy("code").agg(F.count("*").alias("docs")).filter("docs > 1")
     # Rare n-grams come first, so that texts that merely share a common passage do not meet here.
     by_rarity = Window.partitionBy("doc").orderBy("docs", "code")
     postings = (grams.join(counts, "code")
-                .withColumn("left", F.row_number().over(by_rarity) - F.count("*").over(Window.partitionBy("doc"))
-                            + F.col("n"))
-                .filter(F.col("left") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-                .select("code", "doc", "n").checkpoint())
-
-    pivots = postings.groupBy("code").agg(F.min(F.struct("doc", "n")).alias("pivot"))
-    met = postings.join(pivots, "code").select("code", "doc", "n", F.col("pivot.doc").alias("pivot"),
-                                               F.col("pivot.n").alias("pivot_n"))
-    close = (F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent) & (F.col("doc") != F.col("pivot"))
-    first = _overlaps(met.filter(close).select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct(), sets)
-    first = first.checkpoint()
-    links = first.filter(_similar(percent)).select("a", "b")
+                .withColumn("shared", F.count("*").over(Window.partitionBy("doc")))
+                .withColumn("place", F.row_number().over(by_rarity) - F.col("shared") + F.col("n"))
+                .filter(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+                .select("code", F.struct((F.col("n") - F.col("shared")).alias("private"), "doc", "n",
+                                         (F.col("n") - F.col("place") + 1).alias("ahead")).alias("x")).checkpoint())
+
+    # The document with the fewest n-grams of its own is closest to what the others were copied from.
+    pivots = postings.groupBy("code").agg(F.min("x").alias("pivot"), F.min("x.n").alias("least"))
+    met = postings.join(pivots, "code")
+    first = _overlaps(met.filter((F.col("x.doc") != F.col("pivot.doc")) & _possible("x", "pivot", percent))
+                      .select(F.col("pivot.doc").alias("a"), F.col("x.doc").alias("b")).distinct(), sets)
+    links = first.filter(_similar(percent)).select("a", "b").checkpoint()
+
+    # What no pivot has connected is compared with the others that share a rare n-gram and lie in another component.
     labels = connected_components(links)
-
-    # What no pivot has connected is compared with all others that share a rare n-gram and lie in another component.
-    own, other = labels.toDF("doc", "component"), labels.toDF("pivot", "pivot_component")
-    distance = first.select(F.col("a").alias("pivot"), F.col("b").alias("doc"),
-                            (1 - F.col("overlap") / (F.col("n_a") + F.col("n_b") - F.col("overlap"))).alias("distance"))
-    placed = (met.join(own, "doc", "left").join(other, "pivot", "left")
-              .join(distance, ["pivot", "doc"], "left")
-              .withColumn("component", F.coalesce("component", "doc"))
-              .withColumn("apart", F.col("component") != F.coalesce("pivot_component", "pivot"))
-              .select("code", "doc", "n", "component", "apart", "distance").checkpoint())
-    x, y = placed.filter("apart").alias("x"), placed.alias("y")
-    rest = (x.join(y, (F.col("x.code") == F.col("y.code")) & (F.col("x.component") != F.col("y.component"))
-                   & (~F.col("y.apart") | (F.col("x.doc") < F.col("y.doc")))
-                   & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
-                   # Jaccard distance obeys the triangle inequality.
-                   & F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= 1.000001 - percent / 100, F.lit(True)))
+    placed = (met.join(labels.toDF("doc", "own"), F.col("x.doc") == F.col("doc"), "left").drop("doc")
+              .join(labels.toDF("doc", "main"), F.col("pivot.doc") == F.col("doc"), "left")
+              .select("code", "x", "least", F.coalesce("own", "x.doc").alias("component"),
+                      F.coalesce("main", "pivot.doc").alias("main")).checkpoint())
+    # At best the smallest document here has all n-grams from this one on.
+    apart = placed.filter((F.col("component") != F.col("main"))
+                          & (F.col("x.ahead") * (100 + percent) >= (F.col("x.n") + F.col("least")) * percent))
+    others = placed.select("code", F.col("x").alias("y"), F.col("component").alias("other"), "main")
+    rest = (apart.drop("main").join(others, "code")
+            .filter((F.col("component") != F.col("other")) & _possible("x", "y", percent)
+                    & ((F.col("other") == F.col("main")) | (F.col("x.doc") < F.col("y.doc"))))
             .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
     return links.union(_overlaps(rest, sets).filter(_similar(percent)).select("a", "b")).checkpoint()
 
 
+def _possible(x: str, y: str, percent: int) -> Column:
+    """Whether two documents can be similar if this n-gram is the first that they share.
+
+    Their overlap is then at most what either has from this n-gram on. Similar
+    documents pass at their first common n-gram, so none is lost.
+    """
+    overlap = F.least(f"{x}.ahead", f"{y}.ahead")
+    return overlap * (100 + percent) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * percent
+
+
 def _similar(percent: int) -> Column:
     union = F.col("n_a") + F.col("n_b") - F.col("overlap")
     return F.col("overlap") * 100 >= union * percent
