@@ -9,6 +9,7 @@ window. All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from tendero.llm.repeats import checked_join, keyed_texts
 from tendero.session import ensure_checkpoint_dir
 
-GRAM = 3
+# Words per n-gram: long enough that only a shared passage has one in common.
+GRAM = 7
 
 
 def words_of(text: Column) -> Column:
@@ -26,21 +28,25 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _fingerprints(hashes: Column, window: int) -> Column:
-    """Smallest n-gram hash of each window; windows that reach past the end add a few more."""
-    def shifted(array: Column, by: int) -> Column:
-        return F.slice(array, by + 1, F.size(array))
+def _with_fingerprints(table: DataFrame, window: int, name: str) -> DataFrame:
+    """Add the smallest n-gram hash of each window of ``hashes``; windows that reach past the end add a few more.
+
+    Every step is a column of its own, since a nested expression would compute
+    its parts again for each use.
+    """
+    def widen(table: DataFrame, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+        held = 1
+        while held < width:
+            step = min(held, width - held)
+            table = table.withColumn(name, F.zip_with(name, F.slice(name, step + 1, F.size(name)), combine))
+            held += step
+        return table
 
     gram = min(GRAM, window)
-    grams = hashes
-    for i in range(1, gram):
-        grams = F.zip_with(grams, shifted(hashes, i), lambda a, b: F.xxhash64(a, b))
-    width, held = window - gram + 1, 1
-    while held < width:
-        step = min(held, width - held)
-        grams = F.zip_with(grams, shifted(grams, step), lambda a, b: F.least(a, b))
-        held += step
-    return grams
+    table = widen(table.withColumn(name, F.col("hashes")), gram, lambda a, b: F.xxhash64(a, b))
+    # The last entries hold fewer words than an n-gram.
+    table = table.withColumn(name, F.slice(name, 1, F.greatest(F.size(name) - gram + 1, F.lit(0))))
+    return widen(table, window - gram + 1, lambda a, b: F.least(a, b))
 
 
 def _windows(words: Column, size: int) -> Column:
@@ -68,16 +74,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     passages = None
     for size in sizes:
         own = items.filter(F.col("size") == size)
-        prints = own.select(F.explode(_fingerprints(hashes, size)).alias("print"))
+        prints = _with_fingerprints(own.withColumn("hashes", hashes), size, "prints").select(
+            F.explode("prints").alias("print"))
         texts = own.select("item_id", "size", F.explode(_windows(F.col("words"), size)).alias("passage"))
         wanted = prints if wanted is None else wanted.union(prints)
         passages = texts if passages is None else passages.union(texts)
 
     texts = keyed_texts(docs)
     split = texts.select("row_key", "doc_id", words_of(F.col("text")).alias("words"))
-    prints = split.select("row_key", "doc_id", F.size("words").alias("n_words"), hashes.alias("hashes"))
+    prints = split.withColumn("n_words", F.size("words")).withColumn("hashes", hashes).drop("words")
+    for size in sizes:
+        prints = _with_fingerprints(prints, size, f"prints{size}")
     prints = prints.select("row_key", "doc_id", "n_words", F.explode_outer(F.array_distinct(
-        F.concat(*[_fingerprints(F.col("hashes"), size) for size in sizes]))).alias("print"))
+        F.concat(*[f"prints{size}" for size in sizes]))).alias("print"))
     seen = (checked_join(prints, wanted.distinct().withColumn("known", F.lit(True)), "print", "left", 48)
             .groupBy("row_key", "doc_id", "n_words").agg(F.coalesce(F.max("known"), F.lit(False)).alias("near"))
             .checkpoint())
