@@ -30,18 +30,20 @@ SPANS = "row_key long, starts array<int>, ends array<int>"
 Emit = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The documents' ids and texts with a ``row_key`` that tells rows apart.
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add a ``row_key`` that tells the rows apart, in place of any earlier column of that name.
 
     The key is doc_id where that names each row. If ids are missing or repeated,
     it is a hash of id and text, so only fully equal rows share a key; as they
     get equal results, that does no harm.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    odd = (texts.groupBy("doc_id").count()
-           .filter("doc_id IS NULL OR count > 1").limit(1).count())
-    key = F.xxhash64("doc_id", "text") if odd else F.col("doc_id").cast("long")
-    return texts.withColumn("row_key", key)
+    odd = docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").limit(1).count()
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text") if odd else F.col("doc_id").cast("long"))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The ids and texts of documents with their row keys."""
+    return keyed(docs.select("doc_id", F.col("text").cast("string").alias("text")))
 
 
 def text_bytes(docs: DataFrame) -> int:
