@@ -21,18 +21,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
              .filter("a > b").distinct().checkpoint())
     state = _state(edges)
     while True:
-        both = edges.union(edges.select("b", "a"))
+        both = _pairs(edges, ("a", "b"), ("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         edges = (both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .distinct())
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        edges = (edges.join(least, "a").select(F.explode(F.array(
-            F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
-            .alias("e")).select("e.*").filter("a > b").distinct().checkpoint())
+        edges = (_pairs(edges.join(least, "a"), ("a", "least"), ("b", "least"))
+                 .filter("a > b").distinct().checkpoint())
         before, state = state, _state(edges)
         if state == before:
-            nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            return nodes.union(edges.select("b", "b")).distinct()
+            return _pairs(edges, ("a", "b"), ("b", "b")).distinct().toDF("node", "component")
+
+
+def _pairs(table: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """A row (a, b) for each of the pairs of columns."""
+    each = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in columns])
+    return table.select(F.explode(each).alias("pair")).select("pair.a", "pair.b")
 
 
 def _state(edges: DataFrame) -> tuple:
