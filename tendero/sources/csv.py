@@ -24,8 +24,12 @@ _TEXT_OPTIONS = {
     "dateFormat": DATE_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "timeZone": "UTC",
-    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# A null is an empty field, an empty text a quoted one. The reader puts this mark
+# in place of empty fields; as no text holds it, quoted ones stay apart.
+_NULL_MARK = "\u0001null\u0001"
 
 
 def csv_location(base: str, name: str) -> str:
@@ -38,7 +42,7 @@ def write_csv(df: DataFrame, base: str, name: str, columns: Sequence[str] | None
     """Write ``df`` as table ``name`` under ``base`` with ``columns`` in that order."""
     path = csv_location(base, name)
     cols = list(columns) if columns is not None else df.columns
-    df.select(*cols).write.mode(mode).options(**_TEXT_OPTIONS).csv(path)
+    df.select(*cols).write.mode(mode).options(**_TEXT_OPTIONS, nullValue="").csv(path)
     return path
 
 
@@ -49,7 +53,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     Parsing is permissive, as in Spark's default: a malformed field becomes null.
     Declared schemas are the default; inference costs an extra pass over the text.
     """
-    reader = spark.read.options(**_TEXT_OPTIONS).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**_TEXT_OPTIONS, nullValue=_NULL_MARK).option("mode", "PERMISSIVE")
     if schema is not None and not infer:
         reader = reader.schema(schema)
     else:

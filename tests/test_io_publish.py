@@ -93,3 +93,13 @@ def test_prefix_load_rejects_missing_table(spark, data_root):
     assert out == {"stores": (60, 3)}
     with pytest.raises(Exception):
         publish.prefix_tables_load(spark, base, ["no_such_table"])
+
+
+def test_csv_keeps_padding_empty_text_and_nulls(spark, data_root, scratch_dir):
+    rows = [(1, " padded "), (2, ""), (3, None), (None, 'a "quoted", text'), (5, " ")]
+    tables = {"texts": spark.createDataFrame(rows, "id long, text string")}
+    for name in ("order_headers", "shoppers", "products", "delivery_lines"):
+        tables[name] = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+    for name, table in tables.items():
+        back = read_csv(spark, write_csv(table, scratch_dir, name), table.schema)
+        assert back.exceptAll(table).count() == table.exceptAll(back).count() == 0, name
