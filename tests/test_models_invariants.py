@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +32,14 @@ def test_forecast_has_fourteen_days_per_store_after_history(fact):
     assert (fc.forecast_date > last).all() and (fc.lower <= fc.forecast).all() and (fc.forecast <= fc.upper).all()
 
 
+def test_forecast_learns_from_history_older_than_a_year():
+    days = pd.date_range("2023-01-01", "2025-06-30")
+    history = pd.DataFrame({"store_id": 1, "order_date": days, "ventas_dia": 100.0})
+    older = history.assign(ventas_dia=history.ventas_dia.where(days >= "2024-01-01", 50.0))
+    flat, risen = (models._fit_store(h, 14, days[-1]).forecast for h in (history, older))
+    assert abs(flat - 100).max() < 1e-6 and (risen > 101).all()
+
+
 def test_recommendations_are_unbought_and_complete(fact):
     recs = models.product_recommendations(fact, k=5).toPandas()
     bought = fact.select("customer_id", "product_id").distinct().toPandas()
