@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tendero.plans.fact import sales_fact
 from tendero.plans.reports import daily_top_products, monthly_product_kpis, store_outliers
 from tendero.schemas import PUBLISHED_TYPES, RAW_TABLES
-from tendero.session import scratch_location
+from tendero.session import materialize, scratch_location
 from tendero.sources.csv import read_csv, write_csv
 from tendero.sources.jdbc import (DERBY_DRIVER, connection_properties, derby_memory_url, read_jdbc,
                                   write_jdbc)
@@ -114,9 +114,19 @@ def published_types_conform(fact: DataFrame) -> DataFrame:
 
 
 def publish(reports: dict[str, DataFrame], url: str, props: dict) -> None:
-    """Replace each published table with its conformed rows, one table after the other."""
+    """Replace each published table with its conformed rows, one table after the other.
+
+    A report is computed and written by all executors first, so that the limit on
+    database connections slows only the transfer of its rows.
+    """
     for table, df in reports.items():
-        write_jdbc(df, url, table, props, mode="overwrite")
+        write_jdbc(materialize(df, table), url, table, props, mode="overwrite")
+
+
+def read_published(spark: SparkSession, url: str, props: dict, table: str, tasks: int = 8) -> DataFrame:
+    """A published table, read in ``tasks`` ranges of its product or store id."""
+    key = next(c for c, _ in PUBLISHED_TYPES[table] if c in ("product_id", "store_id"))
+    return read_jdbc(spark, url, table, props, partition_column=key, num_partitions=tasks)
 
 
 def target_from_env(url: str | None, user_var: str = "RESULTS_DB_USER",
@@ -150,10 +160,13 @@ def published_counts(spark: SparkSession, url: str, props: dict, tables=PUBLISHE
 
 
 def results_readback(spark: SparkSession, url: str, props: dict, show: int = 5) -> DataFrame:
-    """Read each published table back whole, print ``show`` rows of each, return row counts."""
+    """Read each published table back whole, print ``show`` rows of each, return row counts.
+
+    A count alone would fetch no column, so the rows are first copied in full.
+    """
     counts = []
     for table in PUBLISHED:
-        df = read_jdbc(spark, url, table, props)
+        df = materialize(read_published(spark, url, props, table), f"{table}_read")
         if show:
             df.show(show, truncate=False)
         counts.append((table, df.count()))
@@ -163,7 +176,7 @@ def results_readback(spark: SparkSession, url: str, props: dict, show: int = 5)
 def jdbc_publish_roundtrip(spark: SparkSession, fact: DataFrame, url: str, props: dict,
                            table: str = "consulta_c_outliers") -> DataFrame:
     """Publish conformed report C twice (replacing), then read the table back whole."""
-    rows = conform_outliers(store_outliers(fact, keep_sums=True))
+    rows = materialize(conform_outliers(store_outliers(fact, keep_sums=True)), table)
     write_jdbc(rows, url, table, props, mode="overwrite")
     write_jdbc(rows, url, table, props, mode="overwrite")
     return read_jdbc(spark, url, table, props)

@@ -84,6 +84,10 @@ def test_analytics_job_publishes_three_tables(spark, data_root):
     assert counts["consulta_c_outliers"] == publish.store_outliers(fact).count()
     back = {r.table_name: r.row_count for r in publish.results_readback(spark, url, props, show=0).collect()}
     assert back == counts
+    for table, published in publish.published_reports(fact).items():
+        read = publish.read_published(spark, url, props, table)
+        assert read.rdd.getNumPartitions() > 1
+        assert read.exceptAll(published).count() == published.exceptAll(read).count() == 0, table
 
 
 def test_prefix_load_rejects_missing_table(spark, data_root):
