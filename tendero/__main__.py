@@ -7,7 +7,7 @@
 On a cluster: ``spark-submit --py-files tendero.zip tendero/__main__.py ...``.
 
 ``analytics`` reads the raw tables under ``--source`` (Parquet, or CSV with
-``--format csv``), builds the sales fact once and replaces the three result
+``--format csv``, or what ``synthetic`` wrote with ``--format generated``), builds the sales fact once and replaces the three result
 tables; the database user and password come from RESULTS_DB_USER and
 RESULTS_DB_PASSWORD and the job stops if either is missing. ``deliveries`` applies raw CSV deliveries batch by batch
 and can be stopped and rerun with the same ``--state``. ``synthetic`` writes
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> int:
 
     a = sub.add_parser("analytics", help="build the sales fact and publish reports A, B and C")
     a.add_argument("--source", required=True)
-    a.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    a.add_argument("--format", default="parquet", choices=["parquet", "csv", "generated"])
     a.add_argument("--url", required=True, help="JDBC URL of the results database")
 
     d = sub.add_parser("deliveries", help="apply raw CSV deliveries batch by batch")
@@ -51,10 +51,13 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.command == "analytics":
             from tendero.plans.publish import sales_analytics, target_from_env
+            from tendero.plans.synth import generated_sales_inputs
             from tendero.sources.tables import sales_inputs
 
             url, props = target_from_env(args.url)
-            sales_analytics(spark, *sales_inputs(spark, args.source, args.format), url, props).show(truncate=False)
+            tables = (generated_sales_inputs(spark, args.source) if args.format == "generated"
+                      else sales_inputs(spark, args.source, args.format))
+            sales_analytics(spark, *tables, url, props).show(truncate=False)
         elif args.command == "deliveries":
             from tendero.plans.deliveries import restartable_delivery_load
             from tendero.sources.tables import read_table

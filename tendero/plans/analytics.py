@@ -171,6 +171,26 @@ def discount_band_revenue(fact: DataFrame) -> DataFrame:
                  .alias("mean_discount")))
 
 
+def store_category_elasticity(fact: DataFrame) -> DataFrame:
+    """Lines, units and revenue per store, category and discount band, to size promotions.
+
+    revenue_response is the revenue per line relative to band '0-5' of the same
+    store and category: above 1, the discount sold more than it cost. It is null
+    where that band has no lines or no positive revenue. Lines without a store,
+    a revenue or a discount of at least 0 are left out.
+    """
+    per = (fact.filter("store_id IS NOT NULL AND importe_total IS NOT NULL AND discount >= 0 AND NOT isnan(discount)")
+           .withColumn("category", normalized_text("category")).withColumn("band", discount_band())
+           .groupBy("store_id", "category", "band")
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
+                exact_sum("importe_total").alias("revenue"),
+                exact_mean(F.sum(F.col("discount").cast("decimal(38,6)")), F.count("discount")).alias("mean_discount")))
+    per_line = ratio(F.col("revenue"), F.col("lines"))
+    lowest = F.max(F.when((F.col("band") == "0-5") & (F.col("revenue") > 0), per_line)).over(
+        Window.partitionBy("store_id", "category"))
+    return per.withColumn("revenue_response", ratio(per_line, lowest))
+
+
 def month_category_product_rollup(fact: DataFrame) -> DataFrame:
     """Revenue and lines per (mes, category, product), (mes, category), mes and in total.
 
@@ -368,6 +388,7 @@ category_daily_revenue_job = _job(category_daily_revenue)
 daily_top_categories_job = _job(daily_top_categories)
 payment_method_monthly_mix_job = _job(payment_method_monthly_mix)
 discount_band_revenue_job = _job(discount_band_revenue)
+store_category_elasticity_job = _job(store_category_elasticity)
 month_category_product_rollup_job = _job(month_category_product_rollup)
 category_monthly_share_job = _job(category_monthly_share)
 customer_monthly_spend_job = _job(customer_monthly_spend)
@@ -536,6 +557,20 @@ SELECT {_M} AS mes,
 FROM fact WHERE order_date IS NOT NULL GROUP BY 1, 2
 """
 
+STORE_CATEGORY_ELASTICITY_SQL = SALES_FACT_CTE + """,
+b AS (SELECT store_id, lower(trim(category)) AS category,
+             CASE WHEN discount < 0.05 THEN '0-5' WHEN discount < 0.10 THEN '5-10' WHEN discount < 0.15 THEN '10-15'
+                  WHEN discount < 0.20 THEN '15-20' ELSE '20+' END AS band,
+             count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+             CAST(sum(importe_total) AS DECIMAL(38,2)) AS revenue,
+             CAST(sum(CAST(discount AS DECIMAL(38,6))) AS DOUBLE) / count(discount) AS mean_discount
+      FROM fact WHERE store_id IS NOT NULL AND importe_total IS NOT NULL AND discount >= 0 AND NOT isnan(discount)
+      GROUP BY 1, 2, 3)
+SELECT b.*, (CAST(b.revenue AS DOUBLE) / b.lines) / (CAST(z.revenue AS DOUBLE) / z.lines) AS revenue_response
+FROM b LEFT JOIN b z ON z.store_id = b.store_id AND z.category IS NOT DISTINCT FROM b.category
+                        AND z.band = '0-5' AND z.revenue > 0
+"""
+
 STORE_PAYMENT_PIVOT_SQL = SALES_FACT_CTE + """,
 f AS (SELECT store_id, lower(trim(payment_method)) AS pm, importe_total FROM fact WHERE store_id IS NOT NULL)
 SELECT store_id,

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from tendero.plans.fact import sales_fact
 from tendero.plans.reports import daily_top_products, monthly_product_kpis, store_outliers
-from tendero.schemas import PUBLISHED_TYPES, RAW_TABLES
+from tendero.plans.synth import GENERATED_TABLES, generated_sales_inputs, read_generated, synthetic_data_job
+from tendero.schemas import PUBLISHED_LENGTHS, PUBLISHED_TYPES, RAW_TABLES
 from tendero.session import materialize, scratch_location
 from tendero.sources.csv import read_csv, write_csv
 from tendero.sources.jdbc import (DERBY_DRIVER, connection_properties, derby_memory_url, read_jdbc,
@@ -173,6 +174,68 @@ def results_readback(spark: SparkSession, url: str, props: dict, show: int = 5)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _fits(column: str, dtype: T.DataType) -> Column:
+    """Whether a report's value can be stored in its published column; nulls can."""
+    value = F.col(column)
+    if column in PUBLISHED_LENGTHS:
+        fits = F.char_length(value) <= PUBLISHED_LENGTHS[column]
+    elif isinstance(dtype, T.DecimalType):
+        fits = F.abs(F.round(value, dtype.scale)) < F.lit(Decimal(10) ** (dtype.precision - dtype.scale))
+    elif isinstance(dtype, T.IntegerType):
+        fits = value.cast("bigint").between(-2 ** 31, 2 ** 31 - 1)
+    else:
+        fits = F.lit(True)
+    return F.coalesce(fits, F.lit(True))
+
+
+def results_schema_publish(spark: SparkSession, fact: DataFrame, url: str, props: dict, rejects: str) -> DataFrame:
+    """Publish reports A, B and C with declared types and text lengths; keep aside rows that do not fit.
+
+    A row with a text too long or a number out of range goes unchanged to
+    ``<rejects>/<table>``; nothing is cut. Returns each column with its declared
+    type and the number of report rows whose value does not fit it.
+    """
+    reports = {
+        "consulta_a_top_productos": (daily_top_products(fact), conform_top_products),
+        "consulta_b_kpis_mensuales": (monthly_product_kpis(fact, keep_counts=True), conform_monthly_kpis),
+        "consulta_c_outliers": (store_outliers(fact, keep_sums=True), conform_outliers),
+    }
+    listing = []
+    for table, (report, typed) in reports.items():
+        columns = dict(PUBLISHED_TYPES[table])
+        checks = {c: _fits(c, t) for c, t in columns.items()}
+        report = materialize(report.withColumn("_fits", F.struct(*[f.alias(c) for c, f in checks.items()])), table)
+        whole = F.expr(" AND ".join(f"_fits.{c}" for c in columns))
+        text = next(c for c in columns if c in PUBLISHED_LENGTHS)  # each table has one text column
+        declared = f"varchar({PUBLISHED_LENGTHS[text]})"
+        rows = typed(report.filter(whole))
+        write_jdbc(rows.filter(F.col(text).isNotNull()), url, table, props, column_types=f"{text} {declared}")
+        # Spark sends a null text as a null of the large-text type, which some databases refuse for a varchar.
+        write_jdbc(rows.filter(F.col(text).isNull()).drop(text), url, table, props, mode="append")
+        report.filter(~whole).select(*columns).write.parquet(f"{rejects.rstrip('/')}/{table}")
+        misfits = report.agg(*[F.count_if(~F.col(f"_fits.{c}")).alias(c) for c in columns]).first()
+        listing += [(table, c, declared if c == text else t.simpleString(), misfits[c]) for c, t in columns.items()]
+    return spark.createDataFrame(listing, "table_name string, column_name string, declared_type string, misfits bigint")
+
+
+def generated_data_reports(spark: SparkSession, generated: str, url: str, props: dict) -> DataFrame:
+    """Run and publish the reports on generated CSV tables; rows and revenue of every table.
+
+    The revenue of the published tables is read back from the database, so it
+    can be compared with that of the generated lines.
+    """
+    rows = []
+    for name in GENERATED_TABLES:
+        table = read_generated(spark, generated, name)
+        amount = F.col("quantity") * F.col("unit_price") if name == "order_items" else F.lit(None)
+        rows.append((name, *table.agg(F.count("*"), F.sum(amount.cast("decimal(26,2)")).cast("decimal(38,2)")).first()))
+    sales_analytics(spark, *generated_sales_inputs(spark, generated), url, props)
+    for table, column in zip(PUBLISHED, ("importe_total", "total_mensual", "ventas_dia")):
+        published = read_published(spark, url, props, table)
+        rows.append((table, *published.agg(F.count("*"), F.sum(column).cast("decimal(38,2)")).first()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, revenue decimal(38,2)")
+
+
 def jdbc_publish_roundtrip(spark: SparkSession, fact: DataFrame, url: str, props: dict,
                            table: str = "consulta_c_outliers") -> DataFrame:
     """Publish conformed report C twice (replacing), then read the table back whole."""
@@ -237,6 +300,20 @@ def results_readback_job(spark: SparkSession, base: str, url: str | None = None)
     return results_readback(spark, target, props)
 
 
+def results_schema_publish_job(spark: SparkSession, base: str, url: str | None = None,
+                               rejects: str | None = None) -> DataFrame:
+    target, props = target_from_env(url)
+    return results_schema_publish(spark, sales_fact(*sales_inputs(spark, base)), target, props,
+                                  rejects or scratch_location(spark, "rejected_results"))
+
+
+def generated_data_reports_job(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
+    """Generate tables as large as those under ``base``, then report on them."""
+    generated = scratch_location(spark, "generated")
+    synthetic_data_job(spark, base, generated)
+    return generated_data_reports(spark, generated, *target_from_env(url))
+
+
 def published_types_conform_job(spark: SparkSession, base: str) -> DataFrame:
     return published_types_conform(sales_fact(*sales_inputs(spark, base)))
 

@@ -66,6 +66,9 @@ RAW_TABLES: dict[str, T.StructType] = {
     "delivery_lines": DELIVERY_LINES,
 }
 
+# Characters that the text columns of the published tables hold.
+PUBLISHED_LENGTHS = {"product_name": 255, "mes": 10, "is_outlier": 5}
+
 # Column types of the three published result tables, in column order.
 PUBLISHED_TYPES: dict[str, list[tuple[str, T.DataType]]] = {
     "consulta_a_top_productos": [

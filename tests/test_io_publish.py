@@ -7,9 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tendero.plans import publish
-from tendero.plans.fact import load_sales_fact
-from tendero.schemas import ORDER_LINES, PUBLISHED_TYPES
+from tendero.plans import publish, synth
+from tendero.plans.fact import load_sales_fact, sales_fact
+from tendero.schemas import ORDER_HEADERS, ORDER_LINES, PRODUCTS, PUBLISHED_TYPES
 from tendero.sources.csv import read_csv, write_csv
 from tendero.sources.jdbc import DERBY_DRIVER, connection_properties, derby_memory_url, read_jdbc, write_jdbc
 
@@ -107,3 +107,32 @@ def test_csv_keeps_padding_empty_text_and_nulls(spark, data_root, scratch_dir):
     for name, table in tables.items():
         back = read_csv(spark, write_csv(table, scratch_dir, name), table.schema)
         assert back.exceptAll(table).count() == table.exceptAll(back).count() == 0, name
+
+
+def test_rows_that_do_not_fit_the_published_types_are_kept_aside(spark, scratch_dir):
+    names = {1: "ñ" * 255, 2: "ñ" * 256, 3: "lamp", 4: None}
+    day, at = dt.date(2026, 1, 1), dt.datetime(2026, 1, 1)
+    prices = {1: "1.00", 2: "2.00", 3: "9999999999999.99", 4: "4.00"}
+    lines = spark.createDataFrame([(i, 1, i, 2, Decimal(p), 0.0, at) for i, p in prices.items()], ORDER_LINES)
+    heads = spark.createDataFrame([(1, 1, 1, day, "cash", at)], ORDER_HEADERS)
+    catalog = spark.createDataFrame([(i, n, "home", Decimal(1)) for i, n in names.items()], PRODUCTS)
+    url = derby_memory_url()
+    props = connection_properties("tester", "made-up-password", DERBY_DRIVER)  # made up for the test
+    listing = publish.results_schema_publish(spark, sales_fact(lines, heads, catalog), url, props, scratch_dir)
+    misfits = {(r.table_name[9], r.column_name): r.misfits for r in listing.collect() if r.misfits}
+    assert misfits == {("a", "product_name"): 1, ("a", "importe_total"): 1, ("b", "ticket_medio"): 1,
+                       ("b", "total_mensual"): 1, ("c", "ventas_dia"): 1}
+    published = read_jdbc(spark, url, "consulta_a_top_productos", props)
+    rejected = spark.read.parquet(f"{scratch_dir}/consulta_a_top_productos")
+    assert {r.product_id: r.product_name for r in published.collect()} == {1: names[1], 4: None}
+    assert {r.product_id: r.product_name for r in rejected.collect()} == {2: names[2], 3: names[3]}
+
+
+def test_reports_run_on_generated_tables(spark, scratch_dir):
+    synth.synthetic_data(spark, scratch_dir, customers=40, products=30, stores=3, orders=200)
+    props = connection_properties("tester", "made-up-password", DERBY_DRIVER)  # made up for the test
+    rows = {r.table_name: r for r in publish.generated_data_reports(spark, scratch_dir, derby_memory_url(), props).collect()}
+    assert [rows[t].row_count for t in ("customers", "products", "stores", "orders")] == [40, 30, 3, 200]
+    sold = rows["order_items"].revenue
+    assert sold > 0 and sold == rows["consulta_b_kpis_mensuales"].revenue == rows["consulta_c_outliers"].revenue
+    assert 0 < rows["consulta_a_top_productos"].revenue <= sold
