@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tendero.session import ensure_checkpoint_dir
 
-SHARD_VECTORS = 4096
+SHARD_VECTORS = 8192
 QUERY_BLOCK = 512
 _GRAPH = "shard long, vectors binary, edges binary, copies binary, ids binary"
 
@@ -56,35 +56,45 @@ def _beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, wid
 
 def _prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree: int, relax: float) -> np.ndarray:
     """Up to ``degree`` diverse neighbours of each owner among its candidates (-1: none)."""
-    rows = np.arange(len(owners))
-    candidates = np.sort(candidates, axis=1)
-    candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
-    distance = _distances(points, points[owners], candidates)
-    distance[(candidates < 0) | (candidates == owners[:, None])] = np.inf
     out = np.full((len(owners), degree), -1)
-    for i in range(degree):
-        best = distance.argmin(axis=1)
-        real = np.isfinite(distance[rows, best])
-        if not real.any():
-            break
-        chosen = candidates[rows, best]
-        out[real, i] = chosen[real]
-        covered = _distances(points, points[chosen], candidates) * relax <= distance
-        covered[rows, best] = True
-        distance[covered & real[:, None]] = np.inf
+    for low in range(0, len(owners), QUERY_BLOCK):
+        own, near = owners[low:low + QUERY_BLOCK], np.sort(candidates[low:low + QUERY_BLOCK], axis=1)
+        rows = np.arange(len(own))
+        near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
+        there = points[near]
+        squares = np.einsum("bcd,bcd->bc", there, there)
+        products = there @ there.transpose(0, 2, 1)
+        distance = _distances(points, points[own], near)
+        distance[(near < 0) | (near == own[:, None])] = np.inf
+        for i in range(degree):
+            best = distance.argmin(axis=1)
+            real = np.isfinite(distance[rows, best])
+            if not real.any():
+                break
+            out[low + rows[real], i] = near[rows, best][real]
+            apart = squares + squares[rows, best][:, None] - 2 * products[rows, best]
+            distance[apart * relax <= distance] = np.inf
+            distance[rows, best] = np.inf
     return out
 
 
-def build_graph(points: np.ndarray, degree: int = 32, width: int = 64, relax: float = 1.44) -> np.ndarray:
-    """Neighbours of each point (-1: none); ``relax`` scales squared distances when pruning."""
+def build_graph(points: np.ndarray, degree: int = 32, width: int = 48, relax: float = 1.44) -> np.ndarray:
+    """Neighbours of each point (-1: none); ``relax`` scales squared distances when pruning.
+
+    Points join in blocks that grow with the graph: each searches the graph of
+    those before it, keeps diverse neighbours of what it met, and is offered to them.
+    """
     count = len(points)
-    dice = np.random.default_rng(11)
-    edges = dice.integers(0, count, (count, degree))
-    order = dice.permutation(count)
-    for low in range(0, count, QUERY_BLOCK):
-        batch = order[low:low + QUERY_BLOCK]
+    order = np.r_[0, 1 + np.random.default_rng(11).permutation(count - 1)]
+    edges = np.full((count, degree), -1)
+    low = min(count, degree)
+    edges[order[:low]] = _prune(points, order[:low], np.tile(order[:low], (low, 1)), degree, relax)
+    while low < count:
+        batch = order[low:low + min(QUERY_BLOCK, -(-low // 4))]
+        low += len(batch)
         found, _ = _beam_search(points, edges, points[batch], width)
-        edges[batch] = _prune(points, batch, np.concatenate([found, edges[batch]], axis=1), degree, relax)
+        found = np.concatenate([found, np.tile(batch, (len(batch), 1))], axis=1) if len(batch) <= degree else found
+        edges[batch] = _prune(points, batch, found, degree, relax)
         # Each new neighbour gets an edge back, and prunes its own anew.
         target, source = edges[batch].reshape(-1), np.repeat(batch, degree)
         source, target = source[target >= 0], target[target >= 0]
@@ -98,7 +108,7 @@ def build_graph(points: np.ndarray, degree: int = 32, width: int = 64, relax: fl
     return edges
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = 96) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = 128) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query: query_id, rank, vec_id and score.
 
     Both tables have vec_id and embedding; a query does not find its own id. Ties
