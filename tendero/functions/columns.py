@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Exact money totals: sums of line revenue are reported with 38 digits.
 TOTAL = "decimal(38,2)"
+# Space, tab, line breaks, form feed and the no-break space.
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0"
 
 
 def month_label(date_col: str | Column) -> Column:
@@ -17,7 +19,7 @@ def month_label(date_col: str | Column) -> Column:
 def normalized_text(col: str | Column) -> Column:
     """Trim surrounding white space and lower-case; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def exact_sum(col: str | Column) -> Column:

@@ -18,6 +18,7 @@ from tendero.operators.running import running_total
 from tendero.plans.fact import load_sales_fact
 from tendero.plans.reports import store_daily_sales, store_outliers
 from tendero.plans.sql_fact import SALES_FACT_CTE
+from tendero.session import materialize
 from tendero.sources.tables import read_table
 
 PAYMENT_METHODS = ["card", "cash", "transfer", "wallet", "voucher"]
@@ -214,22 +215,23 @@ def category_monthly_share(fact: DataFrame) -> DataFrame:
 
     An order counts once per category it holds, so order shares of a month can
     add up to more than 1. share_change is the revenue share minus the
-    category's share in the previous calendar month with sales, null for the
-    first such month.
+    category's share in the previous calendar month, null if it sold nothing then.
     """
     keyed = (_dated(fact, "order_date").withColumn("mes", month_label("order_date"))
              .withColumn("category", normalized_text("category")))
-    per = (_per_order(keyed, ["mes", "category"])
-           .groupBy("mes", "category")
+    orders = materialize(_per_order(keyed, ["mes", "category"]), "category_orders")
+    per = (orders.groupBy("mes", "category")
            .agg(exact_sum("order_total").alias("revenue"), F.count(F.lit(1)).alias("orders")))
     month = Window.partitionBy("mes")
-    orders_in_month = keyed.groupBy("mes").agg(F.count_distinct("order_id").alias("_month_orders"))
+    orders_in_month = orders.groupBy("mes").agg(F.count_distinct("order_id").alias("_month_orders"))
     shares = (per.join(orders_in_month, "mes")
               .withColumn("revenue_share", ratio(F.col("revenue"), F.sum("revenue").over(month)))
               .withColumn("order_share", ratio(F.col("orders"), F.col("_month_orders"))))
     trend = Window.partitionBy("category").orderBy("mes")
+    previous = month_label(F.add_months(F.to_date("mes", "yyyy-MM"), -1))
+    change = F.when(F.lag("mes").over(trend) == previous, F.col("revenue_share") - F.lag("revenue_share").over(trend))
     return shares.select("mes", "category", "revenue", "orders", "revenue_share", "order_share",
-                         (F.col("revenue_share") - F.lag("revenue_share").over(trend)).alias("share_change"))
+                         change.alias("share_change"))
 
 
 # ------------------------------------------------------------------ customers
@@ -252,7 +254,8 @@ def customer_rfm(fact: DataFrame, as_of=None) -> DataFrame:
                 F.count(F.lit(1)).alias("frequency"),
                 exact_sum("order_total").alias("monetary")))
     if as_of is None:
-        as_of = rows.agg(F.max("order_date")).first()[0]
+        per = materialize(per, "customer_values")
+        as_of = per.agg(F.max("last_order_date")).first()[0]
     ref = F.lit(as_of).cast("date")
     return per.select("customer_id", "last_order_date",
                       F.datediff(ref, F.col("last_order_date")).cast("int").alias("recency_days"),
@@ -609,8 +612,9 @@ s AS (SELECT p.*, CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTI
              CAST(orders AS DOUBLE) / CAST(m.mo AS DOUBLE) AS order_share
       FROM p JOIN m ON p.mes = m.mes)
 SELECT mes, category, revenue, orders, revenue_share, order_share,
-       revenue_share - lag(revenue_share) OVER (PARTITION BY category ORDER BY mes) AS share_change
-FROM s
+       CASE WHEN lag(mes) OVER w = strftime(CAST(mes || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+            THEN revenue_share - lag(revenue_share) OVER w END AS share_change
+FROM s WINDOW w AS (PARTITION BY category ORDER BY mes)
 """
 
 CUSTOMER_REPEAT_INTERVAL_SQL = SALES_FACT_CTE + """,

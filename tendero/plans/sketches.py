@@ -59,12 +59,10 @@ def approx_heavy_hitter_products(fact: DataFrame, share: str = "0.01", error: st
     # Months are folded as integers yyyymm, which pandas groups far faster than text.
     rows = (fact.filter(F.col("order_date").isNotNull())
                 .withColumn("_m", (F.year("order_date") * 100 + F.month("order_date")).cast("int")))
-    totals = rows.groupBy("_m").agg(F.count(F.lit(1)).alias("_n"))
     est = heavy_hitters(rows, "_m", "product_id", k)
     bound = F.lit(Decimal(share) - Decimal(error))
     mes = F.format_string("%04d-%02d", F.floor(F.col("_m") / 100).cast("int"), F.pmod(F.col("_m"), F.lit(100)))
-    return (est.join(totals, "_m")
-               .filter(F.col("cnt_est") >= bound * F.col("_n"))
+    return (est.filter(F.col("cnt_est") >= bound * F.col("group_rows"))
                .select(mes.alias("mes"), "product_id", F.col("cnt_est").cast("bigint").alias("lines_est")))
 
 

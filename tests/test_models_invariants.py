@@ -87,6 +87,13 @@ def test_forecast_beats_flat_mean_on_held_out_days(spark, data_root):
     assert err.model <= 1.05 * err.flat
 
 
+def test_recommendations_take_ids_beyond_the_int_range(fact):
+    far = 2 ** 40
+    moved = fact.withColumn("customer_id", F.col("customer_id") + far).withColumn("product_id", F.col("product_id") + far)
+    recs = models.product_recommendations(moved, k=2)
+    assert recs.count() > 0 and recs.filter((F.col("customer_id") <= far) | (F.col("product_id") <= far)).count() == 0
+
+
 def test_recommendations_hit_held_out_purchases(spark, data_root):
     full = load_sales_fact(spark, os.path.join(data_root, "sf0.01")).filter(F.col("customer_id").isNotNull())
     last = full.agg(F.max("order_date")).first()[0]
