@@ -25,17 +25,23 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 @functools.lru_cache(maxsize=1)
 def load_tokenizer(path: str):
-    """The byte-level BPE vocabulary of a ``tokenizers`` file, in the faster encoder of tiktoken."""
+    """A function from text to the ids of a byte-level BPE ``tokenizers`` file, by the faster encoder of tiktoken.
+
+    A special token written out in a text gets its own id, as in ``tokenizers``.
+    """
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary = content["model"]["vocab"]
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     # Byte-level vocabularies spell bytes as characters: printable ones as themselves, the others from 256 on.
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
-    ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
-    return tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {token: i for token, i in ranks.items() if i not in special.values()}
+    encoding = tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return functools.partial(encoding.encode, allowed_special="all")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1) -> DataFrame:
@@ -52,7 +58,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     shards = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD_BYTES) + 1
 
     def tokenize(batches):
-        encode = load_tokenizer(tokenizer).encode_ordinary
+        encode = load_tokenizer(tokenizer)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)

@@ -141,7 +141,7 @@ def test_language_without_letters_or_model(spark):
 
 def test_packing_is_a_partition_of_all_ids(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    ids = {doc: np.array([*load_tokenizer(path).encode_ordinary(text or ""), 1], dtype="<u4") for doc, text in texts}
+    ids = {doc: np.array([*load_tokenizer(path)(text or ""), 1], dtype="<u4") for doc, text in texts}
     pieces = pack_documents(docs, path).toPandas().sort_values(["sequence_id", "offset"])
     for doc, own in pieces.sort_values("start").groupby("doc_id"):
         assert zlib.crc32(b"".join(own["ids"])) == zlib.crc32(ids[doc].tobytes())
@@ -155,9 +155,8 @@ def test_tokenizer_agrees_with_its_file():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference = Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
     text = "It's 12 ñandúes,\n\n  <|endoftext|> über 漢字   end "
-    assert load_tokenizer(path).encode_ordinary(text) == reference.encode(text, add_special_tokens=False).ids
+    assert load_tokenizer(path)(text) == reference.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("job", [remove_repeated_passages, remove_repeated_strings, near_duplicate_groups,
