@@ -1,25 +1,33 @@
 """Packing of tokenized documents into training sequences, related documents together.
 
-Documents are dealt out over shards of bounded size. Each shard holds an
-inverted index with BM25 weights: the documents most related to a seed, and not
-used yet, fill the rest of its window, and the last of them is cut to fit.
+All documents stand in one order, by their rarest terms, which is cut into shards
+of bounded size; so documents that share rare terms meet in a shard. Each shard
+holds an index with BM25 weights, whose term rarity and mean length are those of
+all documents: the documents most related to a seed, and not used yet, fill the
+rest of its window, and the last of them is cut to fit.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
 import json
 import os
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm.arrays import pack, unpack
+from tendero.llm.arrays import distinct, pack, unpack
+from tendero.session import materialize
 
 # Text per shard; the shard's index is held by one task.
 SHARD_BYTES = 12 << 20
+# Terms of a document that decide its place in the order, and documents looked at per shard to cut it.
+PLACE_TERMS = 16
+SAMPLE = 64
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -63,12 +71,24 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
                 ids = [pack(np.array([*encode(t), end_id], dtype=np.uint32)) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "shard": part.column("shard"),
-                                                  "ids": pa.array(ids, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())})
+
+    doc_id = texts.schema["doc_id"].dataType.simpleString()
+    tokens = materialize(texts.mapInArrow(tokenize, f"doc_id {doc_id}, ids binary"), "tokens")
+    statistics = _Statistics.of(tokens, window)
+    # Equal documents are told apart by a number, so that many copies spread over several shards.
+    numbered = tokens.withColumn("number", F.xxhash64(F.monotonically_increasing_id()))
+    cuts = _cuts(numbered, statistics, window, shards)
+
+    def place(batches):
+        for batch in batches:
+            shard = [bisect.bisect_right(cuts, key) for key in _places(batch, statistics, window)]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "shard": pa.array(shard, pa.int64()),
+                                              "ids": batch.column("ids")})
 
     def fill(key, table):
         documents = [unpack([x], np.uint32) for x in table["ids"]]
-        pieces = list(_sequences(documents, window))
+        pieces = list(_sequences(documents, window, statistics))
         doc, start, length, sequence, offset = np.array(pieces, dtype=np.int64).reshape(-1, 5).T
         return pa.table({
             "doc_id": table["doc_id"].take(pa.array(doc)), "start": start, "length": length,
@@ -76,16 +96,87 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             "doc_tokens": np.array([len(d) for d in documents], dtype=np.int64)[doc],
             "sequence_id": sequence + (key[0].as_py() << 32), "offset": offset})
 
-    doc_id = texts.schema["doc_id"].dataType.simpleString()
-    # A hash of the row spreads one source, or one run of ids, over all shards.
-    spread = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-    return (spread.mapInArrow(tokenize, f"doc_id {doc_id}, shard long, ids binary")
-            .repartition(shards, "shard").groupBy("shard")
+    placed = numbered.mapInArrow(place, f"doc_id {doc_id}, shard long, ids binary") if cuts else tokens.select(
+        "doc_id", F.lit(0).cast("long").alias("shard"), "ids")
+    return (placed.repartition(shards, "shard").groupBy("shard")
             .applyInArrow(fill, f"doc_id {doc_id}, start long, length long, ids binary, doc_tokens long, "
                                 "sequence_id long, offset long"))
 
 
-def _sequences(documents: list[np.ndarray], window: int):
+@dataclass
+class _Statistics:
+    """Over the ends of all documents, which share windows: their count, mean length and the holders of each term."""
+
+    count: int
+    mean: float
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: DataFrame, window: int) -> _Statistics:
+        def count(batches):
+            holders, documents, length = np.zeros(1, dtype=np.int64), 0, 0
+            for batch in batches:
+                for ids in batch.column("ids"):
+                    end = _end(unpack([ids], np.uint32), window)
+                    found = distinct(end)
+                    if len(found) and found[-1] >= len(holders):
+                        holders = np.r_[holders, np.zeros(int(found[-1]) + 1, dtype=np.int64)]
+                    holders[found] += 1
+                    documents, length = documents + 1, length + len(end)
+            terms = np.flatnonzero(holders)
+            yield pa.RecordBatch.from_pydict({"term": np.r_[-2, -1, terms], "n": np.r_[documents, length, holders[terms]]})
+
+        found = tokens.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+        term, n = found["term"].to_numpy(), found["n"].to_numpy()
+        held = np.zeros(max(term.max(initial=0), 0) + 3, dtype=np.int64)
+        held[term + 2] = n
+        return cls(int(held[0]), held[1] / max(held[0], 1), held[2:])
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        holders = self.holders[terms]
+        return np.where(holders < 2, 0, np.log1p((self.count - holders + 0.5) / (holders + 0.5)))
+
+
+def _end(ids: np.ndarray, window: int) -> np.ndarray:
+    """What is left of a document after its whole windows."""
+    return ids[len(ids) // window * window:]
+
+
+def _places(batch: pa.RecordBatch, statistics: _Statistics, window: int) -> list[bytes]:
+    """Sort keys that put documents with the same rarest terms next to each other; terms of one document alone do not count."""
+    order = np.argsort(statistics.holders, kind="stable")
+    rank = np.empty(len(order), dtype=np.uint32)
+    rank[order] = np.arange(len(order))
+    alone = int((statistics.holders < 2).sum())
+    keys = []
+    for ids, number in zip(batch.column("ids"), batch.column("number").to_pylist()):
+        ranks = distinct(rank[_end(unpack([ids], np.uint32), window)])
+        ranks = ranks[np.searchsorted(ranks, alone):][:PLACE_TERMS].astype(">u4")
+        keys.append(ranks.tobytes().ljust(4 * PLACE_TERMS, b"\xff") + (number + (1 << 63)).to_bytes(8, "big"))
+    return keys
+
+
+def _cuts(numbered: DataFrame, statistics: _Statistics, window: int, shards: int) -> list[bytes]:
+    """Keys at which the order of all documents is cut into shards of about equal numbers of ids."""
+    if shards == 1:
+        return []
+
+    def look(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"place": pa.array(_places(batch, statistics, window), pa.binary()),
+                                              "size": pa.array([len(x.as_buffer()) for x in batch.column("ids")], pa.int64())})
+
+    share = min(1.0, SAMPLE * shards / max(statistics.count, 1))
+    sample = numbered.filter(F.pmod("number", F.lit(1_000_003)) < share * 1_000_003)
+    found = sorted((r["place"], r["size"]) for r in sample.mapInArrow(look, "place binary, size long").collect())
+    if not found:
+        return []
+    reach = np.cumsum([size for _, size in found])
+    at = np.searchsorted(reach, reach[-1] * np.arange(1, shards) / shards)
+    return [bytes(found[i][0]) for i in at]
+
+
+def _sequences(documents: list[np.ndarray], window: int, statistics: _Statistics):
     """Pieces (document, start, length, sequence, offset) of one shard."""
     sequence = 0
     starts = np.array([len(d) // window * window for d in documents])
@@ -94,7 +185,7 @@ def _sequences(documents: list[np.ndarray], window: int):
         for start in range(0, whole, window):
             yield doc, start, window, sequence, 0
             sequence += 1
-    related = _Bm25([d[s:] for d, s in zip(documents, starts)])
+    related = _Bm25([d[s:] for d, s in zip(documents, starts)], statistics)
     for seed in range(len(documents)):
         if not left[seed]:
             continue
@@ -121,7 +212,7 @@ def _sequences(documents: list[np.ndarray], window: int):
 class _Bm25:
     """Inverted index of token ids with BM25 weights."""
 
-    def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, documents: list[np.ndarray], statistics: _Statistics, k1: float = 1.2, b: float = 0.75):
         sizes = np.array([len(d) for d in documents])
         self.count = len(documents)
         terms = np.concatenate(documents).astype(np.uint64)
@@ -131,10 +222,9 @@ class _Bm25:
         doc, self.terms = (keys[first] >> np.uint64(32)).astype(np.int64), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         self.bounds = np.searchsorted(doc, np.arange(self.count + 1))
         holders = np.bincount(self.terms)
-        self.rarity = np.log1p((self.count - holders + 0.5) / (holders + 0.5))
-        self.rarity[holders < 2] = 0
+        self.rarity = statistics.rarity(np.arange(len(holders)))
         weights = self.rarity[self.terms] * times * (k1 + 1) / (
-            times + k1 * (1 - b + b * sizes[doc] / max(sizes.mean(), 1)))
+            times + k1 * (1 - b + b * sizes[doc] / max(statistics.mean, 1)))
         order = np.argsort(self.terms, kind="stable")
         self.docs, self.weights = doc[order], weights[order]
         self.postings = np.r_[0, np.cumsum(holders)]

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+from tendero.llm import packing
 from tendero.llm.decontamination import decontamination_job, find_contamination
 from tendero.llm.jaccard_join import near_duplicate_groups
 from tendero.llm.language_id import identify_language, language_id_job
@@ -150,6 +151,36 @@ def test_packing_is_a_partition_of_all_ids(docs, texts):
     assert (lengths.sum() < 2048).sum() <= 1
 
 
+def _packed_topics(spark, topics, per_topic, words, window):
+    """Windows of invented documents, and for each window the topics of its documents."""
+    dice = random.Random(8)
+    names = [["".join(dice.choices("bcdfghklmnprst", k=6)) for _ in range(8)] for _ in range(topics)]
+    common = ["the", "of", "and", "is", "in", "to", "for", "with"]
+    rows = [(i, " ".join(dice.choices(common, k=words) + dice.sample(names[i % topics], 8)), "", 0) for i in range(topics * per_topic)]
+    dice.shuffle(rows)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), path, window).toPandas()
+    assert pieces.groupby("doc_id")["length"].sum().equals(pieces.groupby("doc_id")["doc_tokens"].first().rename("length"))
+    return [collections.Counter(own % topics) for _, own in pieces.groupby("sequence_id")["doc_id"]]
+
+
+def test_related_documents_meet_across_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 20_000)
+    windows = _packed_topics(spark, topics=60, per_topic=4, words=80, window=512)
+    together = sum(n * (n - 1) for w in windows for n in w.values())
+    # Twelve ordered pairs a topic at best; some are parted where a window is full.
+    assert together > 0.5 * 60 * 12
+
+
+def test_copies_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 10_000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    copies = spark.createDataFrame([(None, "one text " * 20, "", 0)] * 500, SCHEMA)
+    pieces = packing.pack_documents(copies, path).toPandas()
+    assert pieces["length"].sum() == 500 * pieces["doc_tokens"][0]
+    assert (pieces["sequence_id"].to_numpy() >> 32).max() >= 5
+
+
 def test_tokenizer_agrees_with_its_file():
     from tokenizers import Tokenizer
 
