@@ -13,6 +13,7 @@ import bisect
 import functools
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -205,12 +206,12 @@ def _sequences(documents: list[np.ndarray], window: int, statistics: _Statistics
             left[doc] -= size
             room -= size
             if doc == seed and room:
-                neighbours = iter(related.to(seed, left > 0))
+                neighbours = related.to(seed, left > 0)
         sequence += 1
 
 
 class _Bm25:
-    """Inverted index of token ids with BM25 weights."""
+    """Index of token ids with BM25 weights: a matrix for the terms that many documents hold, postings for the others."""
 
     def __init__(self, documents: list[np.ndarray], statistics: _Statistics, k1: float = 1.2, b: float = 0.75):
         sizes = np.array([len(d) for d in documents])
@@ -219,29 +220,53 @@ class _Bm25:
         keys = np.sort(np.repeat(np.arange(self.count, dtype=np.uint64), sizes) << np.uint64(32) | terms)
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
         times = np.diff(np.r_[first, len(keys)])
-        doc, self.terms = (keys[first] >> np.uint64(32)).astype(np.int64), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        doc, term = (keys[first] >> np.uint64(32)).astype(np.int64), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        weights = (statistics.rarity(term) * times * (k1 + 1) / (
+            times + k1 * (1 - b + b * sizes[doc] / max(statistics.mean, 1)))).astype(np.float32)
+        holders = np.bincount(term)
+        # The matrix has at most eight cells for each weight in it.
+        common = holders * 8 >= self.count
+        column = np.cumsum(common) - 1
+        dense = common[term]
+        self.matrix = np.zeros((int(common.sum()), self.count), dtype=np.float32)
+        self.matrix[column[term[dense]], doc[dense]] = weights[dense]
+        self.columns, self.column_bounds = column[term[dense]], np.searchsorted(doc[dense], np.arange(self.count + 1))
+        doc, self.terms, weights = doc[~dense], term[~dense], weights[~dense]
         self.bounds = np.searchsorted(doc, np.arange(self.count + 1))
-        holders = np.bincount(self.terms)
-        self.rarity = statistics.rarity(np.arange(len(holders)))
-        weights = self.rarity[self.terms] * times * (k1 + 1) / (
-            times + k1 * (1 - b + b * sizes[doc] / max(statistics.mean, 1)))
         order = np.argsort(self.terms, kind="stable")
         self.docs, self.weights = doc[order], weights[order]
-        self.postings = np.r_[0, np.cumsum(holders)]
-
-    def to(self, seed: int, unused: np.ndarray, query_terms: int = 8, most: int = 32) -> list[int]:
-        """Unused documents that share the seed's rarest terms, best first."""
-        terms = self.terms[self.bounds[seed]:self.bounds[seed + 1]]
-        if len(terms) > query_terms:
-            terms = terms[np.argpartition(-self.rarity[terms], query_terms)[:query_terms]]
-        scores = np.zeros(self.count)
-        for t in terms.tolist():
+        self.postings = np.r_[0, np.cumsum(np.bincount(self.terms, minlength=len(holders)))]
+        # Seeds are scored against the matrix several at a time.
+        self.block = max(1, min(64, (1 << 22) // max(self.count, 1)))
+        self.scored: dict[int, np.ndarray] = {}
+
+    def _scores(self, seed: int, unused: np.ndarray) -> np.ndarray:
+        """Scores of all documents for all terms of the seed."""
+        if seed not in self.scored:
+            seeds = [seed, *(seed + 1 + np.flatnonzero(unused[seed + 1:seed + 4 * self.block])[:self.block - 1]).tolist()]
+            held = np.zeros((len(seeds), len(self.matrix)), dtype=np.float32)
+            for row, s in enumerate(seeds):
+                held[row, self.columns[self.column_bounds[s]:self.column_bounds[s + 1]]] = 1
+            self.scored = dict(zip(seeds, held @ self.matrix))
+        scores = self.scored.pop(seed)
+        for t in self.terms[self.bounds[seed]:self.bounds[seed + 1]].tolist():
             low, high = self.postings[t], self.postings[t + 1]
             scores[self.docs[low:high]] += self.weights[low:high]
+        return scores
+
+    def to(self, seed: int, unused: np.ndarray, first: int = 32) -> Iterator[int]:
+        """All unused documents that share a term with the seed, best first."""
+        scores = self._scores(seed, unused)
         scores[~unused] = 0
-        best = np.argpartition(-scores, most)[:most] if self.count > most else np.arange(self.count)
-        best = best[np.argsort(-scores[best], kind="stable")]
-        return best[scores[best] > 0].tolist()
+        while True:
+            best = np.argpartition(-scores, first)[:first] if self.count > first else np.arange(self.count)
+            best = best[np.argsort(-scores[best], kind="stable")]
+            best = best[scores[best] > 0]
+            if not len(best):
+                return
+            yield from best.tolist()
+            scores[best] = 0
+            first *= 4
 
 
 def packing_job(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:

@@ -172,6 +172,11 @@ def test_related_documents_meet_across_shards(spark, monkeypatch):
     assert together > 0.5 * 60 * 12
 
 
+def test_short_related_documents_fill_their_window(spark):
+    windows = _packed_topics(spark, topics=5, per_topic=400, words=1, window=2048)
+    assert np.mean([max(w.values()) / sum(w.values()) for w in windows]) > 0.9
+
+
 def test_copies_spread_over_shards(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_BYTES", 10_000)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
