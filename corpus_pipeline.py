@@ -26,16 +26,28 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return judged.filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add a ``row`` that names each row and follows doc_id: the id itself, or a number if ids are missing or repeated."""
+    if not docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").limit(1).count():
+        return docs.withColumn("row", F.col("doc_id"))
+    # The place in the input parts rows with one id, so that many of them do not meet in one task.
+    ordered = docs.withColumn("row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "row")
+    return materialize(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_duplicate_groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return checked_join(docs, copies, "doc_id", "left_anti", 32)
+    """Keep one row of each group of near copies, that with the smallest id."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("row"))
+    return checked_join(rows, copies, "row", "left_anti", 32).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return checked_join(docs, found.filter("contaminated").select("doc_id").distinct(), "doc_id", "left_anti", 32)
+    rows = _numbered(docs)
+    found = find_contamination(rows.select(F.col("row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return checked_join(rows, found.filter("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti", 32).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
