@@ -60,7 +60,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     A passage is ``window`` consecutive words of an item, or all words of a
     shorter item. Returns doc_id, n_words, n_hit, items (sorted ids, as text, of
     the items with passages in the document) and contaminated. Null and empty
-    texts have no words and match nothing; fully equal rows give one row; an empty
+    texts have no words and match nothing; equal rows are each returned; an empty
     benchmark hits nothing. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -102,7 +102,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
                .select("row_key", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("size") - 1)).alias("word"))
                .distinct().groupBy("row_key").agg(F.count("*").alias("n_hit")))
     found = hits.groupBy("row_key").agg(F.array_sort(F.collect_set("item_id")).alias("items")).join(covered, "row_key")
-    return seen.join(found, "row_key", "left").select(
+    # Equal rows share a key, and each of them gets the result.
+    judged = seen.drop("doc_id").join(found, "row_key", "left")
+    return texts.select("row_key", "doc_id").join(judged, "row_key").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.col("n_hit").isNotNull().alias("contaminated"))

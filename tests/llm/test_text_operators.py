@@ -105,6 +105,12 @@ def test_benchmark_passages(spark):
     assert not find_contamination(docs, items.limit(0)).filter("contaminated").count()
 
 
+def test_benchmark_passages_of_equal_rows(spark):
+    docs = spark.createDataFrame([(1, "alpha beta"), (1, "alpha beta"), (None, "gamma"), (None, "gamma")], "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame([(1, "alpha beta")], "item_id long, text string")).collect()
+    assert sorted((r["n_words"], r["contaminated"]) for r in found) == [(1, False), (1, False), (2, True), (2, True)]
+
+
 def test_decontamination_of_tables(spark, data_root):
     found = decontamination_job(spark, f"{data_root}/sf0.001")
     assert found.filter("contaminated != (n_hit > 0) OR n_hit > n_words").count() == 0
