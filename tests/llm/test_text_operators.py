@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -135,6 +136,19 @@ def test_license_notices(spark):
     assert found == {1: (["MIT"], 1), 2: (["MIT"], 1), 3: ([], 0), 4: ([], 0)}
 
 
+def test_full_licenses_and_wrapped_notices(spark):
+    def full(name):
+        return resources.files("tendero.llm").joinpath("licenses", f"{name}.txt").read_text()
+
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "GPL-2.0", "Apache-2.0"]
+    rows = [(i, "Copyright (c) 2020 A. Name\n\n" + full(name) + "\nint main() {}") for i, name in enumerate(names)]
+    rows += [(10, "Some words. This work is licensed under the\n  GNU General Public\n  License, version 3. " + "More words follow. " * 40),
+             (11, "word " * 50 + "released under the MIT License. " + "word " * 50), (12, "The license of the driver was released.")]
+    found = {r["doc_id"]: (r["licenses"], r["n_lines"]) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {names[i]: found[i][0] for i in range(len(names))} == {name: [name] for name in names}
+    assert found[10] == (["GPL-3.0"], 3) and found[11] == (["MIT"], 1) and found[12] == ([], 0)
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
     judged = language_id_job(spark, f"{data_root}/sf0.01").join(docs, "doc_id").filter("held_out AND lang IS NOT NULL").collect()
