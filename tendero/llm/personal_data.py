@@ -28,7 +28,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # Tokens worth a vote: a value given to a name, or a run of letters and digits.
-CANDIDATE = r"(?<![^\s\"'=:])(?=[^\s\"']*[0-9])[A-Za-z0-9_.@/+-]{6,256}+"
+CANDIDATE = r"(?<![^\s\"'=:])(?=[^\s\"']*[0-9])[A-Za-z0-9_.@/+-]{6,}+"
 ADDED = "secret"
 # Words that announce personal data or secrets.
 GAZETTEER = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "key", "login", "ssn", "iban",

@@ -129,6 +129,16 @@ def test_personal_data(spark):
     assert clean[3] == "<card> or <phone>" and clean[2] is None and clean[5] == "a" * 20000
 
 
+def test_long_secrets_are_redacted_whole(spark):
+    # Invented keys.
+    dice = random.Random(2)
+    keys = ["a1" + "".join(dice.choices("0123456789abcdef", k=n)) for n in (30, 40, 300, 5000)]
+    rows = [(i, f"some words, api_key={key} and more") for i, key in enumerate(keys)]
+    rows += [(10 + i, f"about {1000000 + i} people, of 20/12/2020 or so") for i in range(20)]
+    clean = {r["doc_id"]: r["text"] for r in redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {clean[i] for i in range(4)} == {"some words, api_key=<secret> and more"}
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, "Words.\nreleased under the MIT licence\n"), (2, "Released under the MIT License!"),
                                   (3, None), (4, "")], "doc_id long, text string")
