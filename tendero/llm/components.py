@@ -41,3 +41,18 @@ def _pairs(table: DataFrame, *columns: tuple[str, str]) -> DataFrame:
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def join_names(rows: DataFrame, names: DataFrame, key: str, hot: int = 10_000) -> DataFrame:
+    """Inner join of ``rows`` with one row per ``key`` that also counts its ``copies`` among them.
+
+    Names of groups with ``hot`` rows or more, of which there is one for so many rows
+    at most, are sent to every task, so that no large group is brought together.
+    With ``hot`` = 1 all names are.
+    """
+    often = F.broadcast(names.filter(F.col("copies") >= hot))
+    if hot <= 1:
+        return rows.join(often, key)
+    names = names.filter(F.col("copies") < hot)
+    rows = rows.drop("copies") if "copies" in rows.columns else rows
+    return rows.join(often, key).unionByName(rows.join(often, key, "left_anti").join(names, key))

@@ -33,11 +33,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @functools.lru_cache(maxsize=1)
-def load_tokenizer(path: str):
-    """A function from text to the ids of a byte-level BPE ``tokenizers`` file, by the faster encoder of tiktoken.
-
-    A special token written out in a text gets its own id, as in ``tokenizers``.
-    """
+def load_encoding(path: str):
+    """The vocabulary of a byte-level BPE ``tokenizers`` file in the faster encoder of tiktoken."""
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
@@ -49,8 +46,12 @@ def load_tokenizer(path: str):
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
     ranks = {token: i for token, i in ranks.items() if i not in special.values()}
-    encoding = tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return functools.partial(encoding.encode, allowed_special="all")
+    return tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def load_tokenizer(path: str):
+    """A function from text to ids, in which a special token written out in a text gets its own id, as in ``tokenizers``."""
+    return functools.partial(load_encoding(path).encode, allowed_special="all")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1) -> DataFrame:
