@@ -50,7 +50,7 @@ class CoverTree:
         while next_ < len(nodes):
             _, begin, end, _, _ = nodes[next_]
             if end - begin > LEAF_POINTS and angles[next_] > 0:
-                here = order[begin:end]
+                here = order[begin:end].copy()
                 owner, angle, centres = _cover(unit[here])
                 nodes[next_][3:] = len(nodes), len(centres)
                 by_owner = np.argsort(owner, kind="stable")
