@@ -71,11 +71,21 @@ def lines_with_orders(order_lines: DataFrame, order_headers: DataFrame) -> DataF
     headers = order_headers.withColumn("order_date", as_date(order_headers, "order_date"))
     orders = latest_by(headers, ["order_id"], "loaded_at",
                        ["customer_id", "store_id", "order_date", "payment_method"])
+    return _with_revenue(lines, orders)
+
+
+def _with_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return (lines.join(orders, "order_id", "inner")
                  .withColumn("importe_total",
                              (F.col("quantity") * F.col("unit_price")).cast("decimal(26,2)")))
 
 
+def merged_sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales fact over merged tables, which hold one current row per line and per order already."""
+    lines, orders = lines.drop("updated_at"), orders.drop("updated_at")
+    return _with_revenue(lines, orders).join(product_catalog(products), "product_id").select(*FACT_COLUMNS)
+
+
 def sales_fact(order_lines: DataFrame, order_headers: DataFrame, products: DataFrame) -> DataFrame:
     """Current lines joined to their current order and product, with line revenue.
 
