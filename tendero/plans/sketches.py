@@ -11,13 +11,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tendero.functions.columns import md5_unit_hash, month_label, normalized_text
 from tendero.operators.heavy_hitters import heavy_hitters
 from tendero.plans.fact import load_sales_fact
 from tendero.plans.sql_fact import SALES_FACT_CTE
+from tendero.session import scratch_location
 
 
 def approx_monthly_distinct_customers(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -33,6 +34,26 @@ def approx_monthly_distinct_customers(fact: DataFrame, lg_config_k: int = 14) ->
                         .alias("clientes_unicos_est")))
 
 
+def store_customer_sketches(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """A mergeable sketch of the customers of each store and month, of 16 KB at most."""
+    known = fact.filter("store_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL")
+    return (known.groupBy("store_id", month_label("order_date").alias("mes"))
+            .agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("customers")))
+
+
+def customer_reach(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct customers of every store in every run of months, from the stored sketches alone.
+
+    Runs that begin in one month are merged one month at a time, so each sketch is
+    merged once per earlier month.
+    """
+    begins = sketches.select("store_id", F.col("mes").alias("from_mes"))
+    onward = Window.partitionBy("store_id", "from_mes").orderBy("to_mes")
+    return (begins.join(sketches.withColumnRenamed("mes", "to_mes"), "store_id").filter("from_mes <= to_mes")
+            .select("store_id", "from_mes", "to_mes",
+                    F.hll_sketch_estimate(F.hll_union_agg("customers").over(onward)).cast("double").alias("customers_est")))
+
+
 def approx_ticket_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90, p99 of line revenue per (mes, category), with the exact count."""
     q = F.percentile_approx("importe_total", [0.5, 0.9, 0.99], accuracy)
@@ -87,6 +108,13 @@ approx_heavy_hitter_products_job = _job(approx_heavy_hitter_products)
 repeatable_line_sample_job = _job(repeatable_line_sample)
 
 
+def store_customer_reach_job(spark: SparkSession, base: str, summaries: str | None = None) -> DataFrame:
+    """Write the customer sketches of each store and month to ``summaries``, a new folder, and estimate from them."""
+    summaries = summaries or scratch_location(spark, "store_customers")
+    store_customer_sketches(load_sales_fact(spark, base)).write.parquet(summaries)
+    return customer_reach(spark.read.parquet(summaries))
+
+
 REPEATABLE_LINE_SAMPLE_SQL = SALES_FACT_CTE + """
 SELECT order_item_id, store_id, order_date, importe_total FROM fact
 WHERE (('0x' || substr(md5('0:sample:' || CAST(order_item_id AS VARCHAR)), 1, 8))::UBIGINT % 100) = 0
