@@ -1,8 +1,10 @@
 """Nearest neighbours against brute force, exact membership and url rules."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tendero.llm import vector_graph
 from tendero.llm.components import connected_components
 from tendero.llm.url_filter import BloomCascade, judge_urls
 from tendero.llm.vector_graph import nearest_neighbours
@@ -25,6 +27,32 @@ def test_recall_with_copies_and_odd_vectors(spark):
     assert found["query_id"].nunique() == 75 and hits >= 0.9 * 75 * 20
 
 
+def _recall(found, x, every):
+    hits = count = 0
+    for query, own in found.groupby("query_id"):
+        score = x.astype(np.float64) @ x[query].astype(np.float64)
+        score[query] = -np.inf
+        hits += len({*np.argsort(-score, kind="stable")[:20].tolist()} & {*own["vec_id"]})
+        count += 1
+    assert count == -(-len(x) // every)
+    return hits / count / 20
+
+
+@pytest.mark.parametrize("kind", ["groups", "unit", "normal"])
+def test_recall_in_dense_groups_over_several_shards(spark, monkeypatch, kind):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 2000)
+    dice = np.random.default_rng(1)
+    x = dice.normal(size=(5000, 48))
+    if kind != "normal":
+        x = x[dice.integers(0, 20, 5000)] + 0.1 * x
+    if kind == "unit":
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x = x.astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0")).toPandas()
+    assert _recall(found, x, 20) >= 0.9
+
+
 def test_few_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0])], "vec_id long, embedding array<float>")
     found = nearest_neighbours(vectors, vectors.limit(1)).orderBy("rank").collect()
