@@ -64,9 +64,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             return np.concatenate(parts), np.repeat(np.arange(len(sizes)), sizes), position
         return grams
 
+    def common_first(n):
+        """How many n-grams two similar sets have in common, at least, in the parts that ``prefix`` gives of both."""
+        return np.maximum(1, n * (100 - percent) // 100)
+
     def prefix(members):
-        # Similar sets must share one of these, in any order that both follow.
-        return members[:len(members) - -(-len(members) * percent // 100) + 1]
+        # At most as many are not shared as may differ, in any order that both sets follow.
+        n = len(members)
+        return members[:n - -(-n * percent // 100) + common_first(n)]
+
+    def likely(batches):
+        """Rows whose repeated first n-grams are as many as a similar set has in common with them."""
+        for batch in batches:
+            spans = batch.column("starts")
+            lengths = batch.column("ends").flatten().to_numpy() - spans.flatten().to_numpy()
+            found = np.bincount(spans.value_parent_indices().to_numpy(), lengths, minlength=len(spans))
+            # The other set may be smaller.
+            least = common_first(-(-batch.column("n").to_numpy() * percent // 100))
+            yield pa.RecordBatch.from_pydict({"row_key": batch.column("row_key").filter(pa.array(found >= least))})
 
     def shared(batches):
         """N-grams that occur in several documents, for documents that have enough of them."""
@@ -92,8 +107,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                .select("row_key").distinct())
     single = checked_join(texts, repeats, "row_key", "left_anti", 32)
     n_grams = text_bytes(texts) / 6
-    near = repeated_spans(single, emit(prefix), bucket_count(n_grams * (100 - percent) / 100), 0, 1)
-    single = checked_join(single, near.select("row_key"), "row_key", "left_semi", 32)
+    near = repeated_spans(single, emit(prefix), bucket_count(n_grams * (100 - percent) / 50), 0, 1)
+    near = near.join(measured.select("row_key", "n").distinct(), "row_key").mapInArrow(likely, "row_key long")
+    single = checked_join(single, near, "row_key", "left_semi", 32)
     common = repeated_spans(single, emit(lambda members: members), bucket_count(n_grams / 2), 0, 1)
     sets_left = join_spans(single, common, "inner").mapInArrow(shared, "doc long, n long, codes array<long>").checkpoint()
 

@@ -20,8 +20,8 @@ from tendero.llm.arrays import distinct, pack, repeated, slices, unions, unpack
 from tendero.session import ensure_checkpoint_dir
 
 # Fingerprints held by a task before it writes them out, and wanted per bucket.
-TASK_FINGERPRINTS = 2_000_000
-BUCKET_FINGERPRINTS = 2_000_000
+TASK_FINGERPRINTS = 1_000_000
+BUCKET_FINGERPRINTS = 1_000_000
 # A table of spans up to this size is sent to every executor; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 24 << 20
 
