@@ -59,22 +59,21 @@ def _words(line: str) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
-def _pairs(words: Column) -> Column:
+def _pairs(words: str) -> Column:
     """Distinct pairs of neighbouring words."""
-    return F.array_distinct(F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-        lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1))))
+    return F.array_distinct(_neighbours(words))
 
 
-def _telling_words(pairs: list[str], needed: int, holders: Counter[str]) -> set[str]:
-    """Words, those of few templates first, of which any stretch with ``needed`` of the pairs must hold one."""
-    chosen, left = set(), set(pairs)
-    for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (holders[w], -len(w), w)):
-        if len(left) < needed:
-            break
-        chosen.add(word)
-        left = {p for p in left if word not in p.split()}
-    return chosen
+def _telling_pairs(pairs: list[str], needed: int, holders: Counter[str]) -> list[str]:
+    """Pairs, those with a word of few templates first, of which any stretch with ``needed`` of them must hold one."""
+    ranked = sorted(pairs, key=lambda pair: (min(holders[word] for word in pair.split()), -len(pair), pair))
+    return ranked[:len(pairs) - needed + 1]
+
+
+def _neighbours(words: str) -> Column:
+    """All pairs of neighbouring words, in order."""
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
+                       lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] | None = None, alike: float = 0.8) -> DataFrame:
@@ -90,22 +89,24 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] | None
     spark = docs.sparkSession
     wanted = [*templates] if templates is not None else [*NOTICES, *_full_texts()]
     table = (spark.createDataFrame([(i, *t) for i, t in enumerate(wanted)], "template int, license string, notice string")
-             .withColumn("words", _words("notice")).select("template", "license", _pairs(F.col("words")).alias("wanted"),
+             .withColumn("words", _words("notice")).select("template", "license", _pairs("words").alias("wanted"),
                                                            (F.size("words") - 1).alias("length")).collect())
     least = alike / (2 - alike)
     needed = {r["template"]: max(1, int(len(r["wanted"]) * least)) for r in table}
     holders = Counter(word for r in table for word in {w for p in r["wanted"] for w in p.split()})
-    telling = sorted(set().union(*(_telling_words(r["wanted"], needed[r["template"]], holders) for r in table)))
+    telling = sorted(set().union(*(_telling_pairs(r["wanted"], needed[r["template"]], holders) for r in table)))
     known = F.broadcast(spark.createDataFrame([(*r, needed[r["template"]]) for r in table],
                                               "template int, license string, wanted array<string>, length int, needed int"))
 
     texts = keyed_texts(docs)
     # Each array leaves through a generator; a filter pushed past a plain column would compute it once per use.
-    near = (texts.select("row_key", "text", F.explode(F.array(_words("text"))).alias("words"))
-            .filter(F.arrays_overlap("words", F.array(*map(F.lit, telling)))))
+    words = F.explode(F.array(_words("text"))).alias("words")
+    told = F.broadcast(spark.createDataFrame([(pair,) for pair in telling], "pair string"))
+    candidates = (texts.select("row_key", words).select("row_key", F.explode(_neighbours("words")).alias("pair"))
+                  .join(told, "pair").select("row_key").distinct())
     lines = F.flatten(F.transform(F.split("text", "\\r?\\n"), lambda line, i: F.transform(_words(line), lambda _: i)))
-    near = near.select("row_key", lines.alias("lines"), F.transform(
-        F.slice("words", 1, F.size("words") - 1), lambda word, i: F.concat(word, F.lit(" "), F.get("words", i + 1))).alias("pairs"))
+    near = (checked_join(texts, candidates, "row_key", "left_semi", 16).select("row_key", "text", words)
+            .select("row_key", lines.alias("lines"), _neighbours("words").alias("pairs")))
     near = materialize(near, "near_licenses")
 
     hits = (near.select("row_key", F.posexplode("pairs").alias("start", "pair"))
