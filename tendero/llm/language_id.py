@@ -111,18 +111,19 @@ class LanguageModel:
 
 def train_language_model(labelled: DataFrame, per_language: int = 600,
                          families: dict[str, tuple[str, ...]] = FAMILIES) -> LanguageModel | None:
-    """Learn from the ``text`` and ``lang`` of about ``per_language`` rows of each language.
+    """Learn from about ``per_language`` different texts of each language.
 
-    The rows are chosen by a hash of their text, so the sample is spread over all
-    input, and its size does not grow with it. Rows without text or language are
-    ignored; without any row the result is None.
+    The texts are chosen by their hash, so the sample is spread over all input, and its
+    size does not grow with it, nor with the copies of a text. Rows without text or
+    language are ignored; without any row the result is None.
     """
     rows = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = rows.select("lang", F.xxhash64("text").alias("text")).distinct()
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))])
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
 
     def vectors(batches):
         for batch, data, offsets in slices(batches):
