@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tendero.llm.repeats import checked_join, keyed, keyed_texts
+from tendero.llm.repeats import checked_join, keyed, keyed_texts, set_aside
 from tendero.session import ensure_checkpoint_dir
 
 # Kinds in order of report. Possessive quantifiers keep the search linear; a
@@ -63,6 +63,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Where spans overlap, the one that starts first stands for both. Null texts stay null.
     """
+    docs, back = set_aside(docs, "row_key", "spans")
     texts = keyed(docs)
     spans = _spans(texts.select("row_key", "doc_id", "text")).groupBy("row_key").agg(
         F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
@@ -76,7 +77,7 @@ def redact(docs: DataFrame) -> DataFrame:
              .withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept)))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+    return clean.select(docs.columns).withColumnsRenamed(back)
 
 
 def _spans(texts: DataFrame) -> DataFrame:

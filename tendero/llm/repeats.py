@@ -41,6 +41,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row_key", F.xxhash64("doc_id", "text") if odd else F.col("doc_id").cast("long"))
 
 
+def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """Rename columns of these names, so that a job can use them; the second value renames them back."""
+    aside = {name: f"{name} (input)" for name in names if name in docs.columns}
+    return docs.withColumnsRenamed(aside), {new: old for old, new in aside.items()}
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ids and texts of documents with their row keys."""
     return keyed(docs.select("doc_id", F.col("text").cast("string").alias("text")))
