@@ -16,14 +16,21 @@ from tendero.llm.jaccard_join import near_duplicate_groups
 from tendero.llm.language_id import UNDETERMINED, identify_language, train_language_model
 from tendero.llm.packing import pack_documents
 from tendero.llm.personal_data import redact
-from tendero.llm.repeats import checked_join
+from tendero.llm.repeats import checked_join, set_aside
 from tendero.session import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined, such as those without a letter."""
-    judged = identify_language(docs, train_language_model(docs))
-    return judged.filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Drop documents without a letter, whose language cannot be determined, and label the others that have no language.
+
+    Without any labelled document there is nothing to learn from, and languages stay unknown.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    docs, back = set_aside(docs, "lang_pred", "score")
+    judged = identify_language(docs, model).filter(F.col("lang_pred") != UNDETERMINED)
+    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns).withColumnsRenamed(back)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -37,17 +44,19 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id."""
+    docs, back = set_aside(docs, "row")
     rows = _numbered(docs)
     groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
     copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("row"))
-    return checked_join(rows, copies, "row", "left_anti", 32).select(docs.columns)
+    return checked_join(rows, copies, "row", "left_anti", 32).select(docs.columns).withColumnsRenamed(back)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    docs, back = set_aside(docs, "row")
     rows = _numbered(docs)
     found = find_contamination(rows.select(F.col("row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return checked_join(rows, found.filter("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti", 32).select(docs.columns)
+    return checked_join(rows, found.filter("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti", 32).select(docs.columns).withColumnsRenamed(back)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
