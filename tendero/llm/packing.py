@@ -68,11 +68,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     shards = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD_BYTES) + 1
 
     def tokenize(batches):
-        encode = load_tokenizer(tokenizer)
+        encode = functools.partial(load_encoding(tokenizer).encode_to_numpy, allowed_special="all")
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                ids = [pack(np.array([*encode(t), end_id], dtype=np.uint32)) for t in part.column("text").to_pylist()]
+                ids = [pack(np.append(encode(t), end_id).astype(np.uint32)) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())})
 
     doc_id = texts.schema["doc_id"].dataType.simpleString()
