@@ -2,6 +2,7 @@
 
     python -m tendero analytics --source s3a://bucket/raw --url jdbc:mysql://host/db
     python -m tendero deliveries --source s3a://bucket/raw --state s3a://bucket/state/deliveries
+    python -m tendero refresh --source s3a://bucket/raw --state s3a://bucket/state/reports --url jdbc:mysql://host/db
     python -m tendero synthetic --out s3a://bucket/synthetic --orders 4000 --customers 500
 
 On a cluster: ``spark-submit --py-files tendero.zip tendero/__main__.py ...``.
@@ -10,7 +11,8 @@ On a cluster: ``spark-submit --py-files tendero.zip tendero/__main__.py ...``.
 ``--format csv``, or what ``synthetic`` wrote with ``--format generated``), builds the sales fact once and replaces the three result
 tables; the database user and password come from RESULTS_DB_USER and
 RESULTS_DB_PASSWORD and the job stops if either is missing. ``deliveries`` applies raw CSV deliveries batch by batch
-and can be stopped and rerun with the same ``--state``. ``synthetic`` writes
+and can be stopped and rerun with the same ``--state``. ``refresh`` merges the deliveries into the tables under
+``--state``, brings the three result tables up to date and shows what changed. ``synthetic`` writes
 CSV tables of generated customers, products, stores, orders and lines.
 """
 
@@ -34,6 +36,11 @@ def main(argv: list[str] | None = None) -> int:
     d.add_argument("--source", required=True)
     d.add_argument("--state", required=True, help="folder holding the load log and merged tables")
 
+    r = sub.add_parser("refresh", help="merge deliveries and bring the published reports up to date")
+    r.add_argument("--source", required=True)
+    r.add_argument("--state", required=True, help="folder holding the merged tables and the reports")
+    r.add_argument("--url", required=True, help="JDBC URL of the results database")
+
     s = sub.add_parser("synthetic", help="generate synthetic tables as CSV")
     s.add_argument("--out", required=True)
     s.add_argument("--customers", type=int, default=500)
@@ -64,6 +71,10 @@ def main(argv: list[str] | None = None) -> int:
 
             tables = [read_table(spark, args.source, n) for n in ("order_headers", "order_lines", "delivery_lines")]
             restartable_delivery_load(spark, *tables, args.state).orderBy("received_at").show(truncate=False)
+        elif args.command == "refresh":
+            from tendero.plans.report_refresh import delivery_report_refresh_job
+
+            delivery_report_refresh_job(spark, args.source, args.state, args.url).show(truncate=False)
         else:
             from tendero.plans.synth import DEFAULT_AS_OF, synthetic_data
 
