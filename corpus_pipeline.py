@@ -20,11 +20,20 @@ from tendero.llm.repeats import checked_join, set_aside
 from tendero.session import materialize
 
 
+# Whole texts make large rows, so tasks exchange them with Python in small batches.
+BATCH_BYTES = "4m"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, whose language cannot be determined, and label the others that have no language.
 
     Without any labelled document there is nothing to learn from, and languages stay unknown.
     """
+    _bound_batches(spark)
     model = train_language_model(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -44,6 +53,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id."""
+    _bound_batches(spark)
     docs, back = set_aside(docs, "row")
     rows = _numbered(docs)
     groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
@@ -66,6 +76,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 2048 tokens, related ones together."""
+    _bound_batches(spark)
     pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "ids")
