@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,21 @@ def test_segments_are_separated(fact):
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
     score = ClusteringEvaluator(predictionCol="segment", featuresCol="features").evaluate(scaled)
     assert score > 0.25
+
+
+def test_best_items_equal_brute_force(spark):
+    # Made-up factors; one user wants nearly all items, and ties are ruled out by the random values.
+    rng = np.random.default_rng(3)
+    users, items = rng.random((300, 4), dtype=np.float32), rng.random((9000, 4), dtype=np.float32) ** 2
+    wanted = [8000 if u == 7 else 5 + u % 20 for u in range(len(users))]
+    found = models.best_items(
+        spark.createDataFrame([(u, f.tolist(), n) for u, (f, n) in enumerate(zip(users, wanted))],
+                              "id int, features array<float>, wanted int"),
+        spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(items)], "id int, features array<float>"))
+    table = found.toPandas()
+    scores = users.astype(float) @ items.astype(float).T
+    for user, rows in table.groupby("user"):
+        assert len(rows) == rows["item"].nunique() == wanted[user]
+        best = -np.sort(-scores[user])[:wanted[user]]
+        assert np.allclose(-np.sort(-scores[user][rows["item"]]), best, rtol=1e-5)
+    assert table["user"].nunique() == len(users)
