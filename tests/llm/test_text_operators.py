@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from importlib import resources
 
@@ -13,6 +14,7 @@ import numpy as np
 import pytest
 
 from tendero.llm import packing
+from tendero.llm.arrays import repeated
 from tendero.llm.decontamination import decontamination_job, find_contamination
 from tendero.llm.jaccard_join import near_duplicate_groups
 from tendero.llm.language_id import identify_language, language_id_job
@@ -20,7 +22,7 @@ from tendero.llm.license_scan import scan_licenses
 from tendero.llm.packing import load_tokenizer, pack_documents
 from tendero.llm.personal_data import find_personal_data, redact
 from tendero.llm.substring_dedup import remove_repeated_passages
-from tendero.llm.suffix_dedup import remove_repeated_strings
+from tendero.llm.suffix_dedup import _pieces, _repeated_by_parts, remove_repeated_strings
 
 SCHEMA = "doc_id long, text string, row_key string, starts int"
 
@@ -234,3 +236,23 @@ def test_empty_table(docs, job):
 def test_kept_text_digest_is_stable(docs):
     first, second = (hashlib.sha256(repr(sorted(remove_repeated_passages(docs).collect())).encode()).hexdigest() for _ in "ab")
     assert first == second
+
+
+def test_repeats_are_found_in_a_part_of_the_memory():
+    codes = np.random.default_rng(5).integers(0, 1 << 64, 400_000, dtype=np.uint64)
+    codes[::7] = codes[3]
+    codes[100_000:100_500] = codes[:500]
+    _, which, times = np.unique(codes, return_inverse=True, return_counts=True)
+    peaks = []
+    for find in (repeated, _repeated_by_parts):
+        tracemalloc.start()
+        found = find(codes)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert np.array_equal(found, times[which] > 1)
+    assert peaks[1] < 0.7 * peaks[0]
+
+
+def test_pieces_hold_every_text_once():
+    offsets = np.r_[0, np.cumsum([400, 5000, 400, 400, 900])]
+    assert list(_pieces(offsets, 1000)) == [(0, 1), (1, 2), (2, 4), (4, 5)]
