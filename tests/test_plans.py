@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tendero import session
 from tendero.plans import analytics, reports
 from tendero.plans.fact import load_sales_fact
 
@@ -53,3 +54,15 @@ def test_outlier_window_runs_on_store_days(spark, fact):
     window = plan[plan.index("Window"):]
     assert re.search(r"Exchange hashpartitioning\(store_id", plan)
     assert window.index("HashAggregate") < window.index("FileScan")
+
+
+def test_shuffles_grow_with_the_lines(spark, data_root, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_ROWS", 100)
+    base = os.path.join(data_root, "sf0.001")
+    try:
+        fact = load_sales_fact(spark, base)
+        wanted = -(-spark.read.parquet(f"{base}/order_lines.parquet").count() // 100)
+        assert wanted > 8  # the session's own number
+        assert re.search(rf"hashpartitioning\(order_item_id#\d+L, {wanted}\)", _plan(fact))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
