@@ -29,6 +29,9 @@ SHARD_BYTES = 12 << 20
 # Terms of a document that decide its place in the order, and documents looked at per shard to cut it.
 PLACE_TERMS = 16
 SAMPLE = 64
+# Pieces handed over at once, and ids weighed at once: a task holds its shard, but no second copy of it.
+PIECES = 256
+WEIGHED_IDS = 1 << 18
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -88,15 +91,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "shard": pa.array(shard, pa.int64()),
                                               "ids": batch.column("ids")})
 
-    def fill(key, table):
-        documents = [unpack([x], np.uint32) for x in table["ids"]]
-        pieces = list(_sequences(documents, window, statistics))
-        doc, start, length, sequence, offset = np.array(pieces, dtype=np.int64).reshape(-1, 5).T
-        return pa.table({
-            "doc_id": table["doc_id"].take(pa.array(doc)), "start": start, "length": length,
-            "ids": pa.array([documents[d][s:s + n].tobytes() for d, s, n, _, _ in pieces], pa.binary()),
-            "doc_tokens": np.array([len(d) for d in documents], dtype=np.int64)[doc],
-            "sequence_id": sequence + (key[0].as_py() << 32), "offset": offset})
+    def fill(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, documents = [], []
+        for batch in batches:
+            doc_ids.append(batch.column("doc_id").take(pa.array(range(batch.num_rows))))  # a copy, so the batch can go
+            documents.extend(unpack([x], np.uint32) for x in batch.column("ids"))
+        doc_ids, sizes = pa.chunked_array(doc_ids), np.array([len(d) for d in documents], dtype=np.int64)
+        pieces = np.array(list(_sequences(documents, window, statistics)), dtype=np.int64).reshape(-1, 5)
+        for low in range(0, len(pieces), PIECES):
+            doc, start, length, sequence, offset = pieces[low:low + PIECES].T
+            ids = [documents[d][s:s + n].tobytes() for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": doc_ids.take(pa.array(doc)).combine_chunks(), "start": np.ascontiguousarray(start),
+                "length": np.ascontiguousarray(length), "ids": pa.array(ids, pa.binary()), "doc_tokens": sizes[doc],
+                "sequence_id": sequence + (key[0].as_py() << 32), "offset": np.ascontiguousarray(offset)})
 
     placed = numbered.mapInArrow(place, f"doc_id {doc_id}, shard long, ids binary") if cuts else tokens.select(
         "doc_id", F.lit(0).cast("long").alias("shard"), "ids")
@@ -211,19 +219,32 @@ def _sequences(documents: list[np.ndarray], window: int, statistics: _Statistics
         sequence += 1
 
 
+def _weigh(documents: list[np.ndarray], statistics: _Statistics, k1: float, b: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's different terms with their BM25 weights, by document and term."""
+    sizes = np.array([len(d) for d in documents])
+    keys = np.repeat(np.arange(len(documents), dtype=np.uint64) << np.uint64(32), sizes) | np.concatenate(documents)
+    keys.sort()
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    times = np.diff(np.r_[first, len(keys)])
+    doc, term = (keys[first] >> np.uint64(32)).astype(np.int32), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int32)
+    weights = statistics.rarity(term) * times * (k1 + 1) / (times + k1 * (1 - b + b * sizes[doc] / max(statistics.mean, 1)))
+    return doc, term, weights.astype(np.float32)
+
+
 class _Bm25:
     """Index of token ids with BM25 weights: a matrix for the terms that many documents hold, postings for the others."""
 
     def __init__(self, documents: list[np.ndarray], statistics: _Statistics, k1: float = 1.2, b: float = 0.75):
-        sizes = np.array([len(d) for d in documents])
         self.count = len(documents)
-        terms = np.concatenate(documents).astype(np.uint64)
-        keys = np.sort(np.repeat(np.arange(self.count, dtype=np.uint64), sizes) << np.uint64(32) | terms)
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
-        times = np.diff(np.r_[first, len(keys)])
-        doc, term = (keys[first] >> np.uint64(32)).astype(np.int64), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        weights = (statistics.rarity(term) * times * (k1 + 1) / (
-            times + k1 * (1 - b + b * sizes[doc] / max(statistics.mean, 1)))).astype(np.float32)
+        reach = np.cumsum([len(d) for d in documents])
+        parts, low = [], 0
+        while low < self.count:
+            high = max(low + 1, int(np.searchsorted(reach, (reach[low - 1] if low else 0) + WEIGHED_IDS, side="right")))
+            doc, term, weights = _weigh(documents[low:high], statistics, k1, b)
+            parts.append((doc + np.int32(low), term, weights))
+            low = high
+        doc, term, weights = map(np.concatenate, zip(*parts))
+        del parts
         holders = np.bincount(term)
         # The matrix has at most eight cells for each weight in it.
         common = holders * 8 >= self.count

@@ -256,3 +256,15 @@ def test_repeats_are_found_in_a_part_of_the_memory():
 def test_pieces_hold_every_text_once():
     offsets = np.r_[0, np.cumsum([400, 5000, 400, 400, 900])]
     assert list(_pieces(offsets, 1000)) == [(0, 1), (1, 2), (2, 4), (4, 5)]
+
+
+def test_packing_weighs_a_shard_without_copies_of_it():
+    # Made-up token ids: 2,000 documents of 1,000 ids, each id about ten times in its document.
+    documents = list(np.random.default_rng(1).integers(0, 100, (2000, 1000)).astype(np.uint32) + np.uint32(7))
+    statistics = packing._Statistics(10_000, 1000.0, np.full(200, 5000))
+    tracemalloc.start()
+    index = packing._Bm25(documents, statistics)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert index.count == 2000
+    assert peak < 12 * 2_000_000
