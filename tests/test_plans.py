@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tendero import session
 from tendero.plans import analytics, reports
@@ -66,3 +67,19 @@ def test_shuffles_grow_with_the_lines(spark, data_root, monkeypatch):
         assert re.search(rf"hashpartitioning\(order_item_id#\d+L, {wanted}\)", _plan(fact))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionNum")
+
+
+def test_small_shuffle_partitions_are_not_joined_beyond_the_rows_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_ROWS", 1000)
+    adaptive = "spark.sql.adaptive.coalescePartitions"
+    spark.conf.set(f"{adaptive}.minPartitionSize", "1k")  # its default would join so little data in any case
+    try:
+        session.widen_shuffles(spark, 100_000)
+        keys = spark.range(100_000).select((F.col("id") * 7).alias("key")).groupBy("key").count()
+        sizes = keys.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+        assert sum(sizes) == 100_000
+        assert max(sizes) < 3000
+    finally:
+        for name in ("initialPartitionNum", "minPartitionNum", "minPartitionSize"):
+            spark.conf.unset(f"{adaptive}.{name}")
