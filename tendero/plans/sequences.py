@@ -26,15 +26,15 @@ def purchase_sequences(fact: DataFrame, length: int = 3, support: str = "0.02")
     date are left out.
     """
     known = fact.filter("customer_id IS NOT NULL AND order_date IS NOT NULL")
-    bought = materialize(known.select("customer_id", "product_id", "order_date").distinct(), "bought_days")
-    total = bought.select("customer_id").distinct().count()
+    # One exchange of the sales: their days are made distinct within the groups, not before.
+    days = materialize(known.groupBy("customer_id", "product_id")
+                       .agg(F.array_sort(F.collect_set("order_date")).alias("dates")), "bought_days")
+    total = days.select("customer_id").distinct().count()
     least = F.lit(Decimal(support) * total)
 
     def frequent(held):
         return held.groupBy("products").agg(F.count("*").alias("customers")).filter(F.col("customers") >= least)
 
-    days = (bought.groupBy("customer_id", "product_id")
-            .agg(F.array_sort(F.collect_set("order_date")).alias("dates")))
     single = frequent(days.select(F.array("product_id").alias("products")))
     days = materialize(days.join(single.select(F.col("products")[0].alias("product_id")), "product_id", "left_semi"),
                        "frequent_days")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tendero.plans import sequences
 from tendero.plans.fact import load_sales_fact
 from tendero.plans.quality import shopper_near_emails
 from tendero.plans.report_refresh import refresh_reports, start_reports
@@ -19,6 +20,7 @@ from tendero.plans.retention import customer_purchase_forecast, time_to_second_p
 from tendero.plans.sequences import purchase_sequences
 from tendero.plans.sketches import customer_reach, store_customer_sketches
 from tendero.plans.store_shifts import best_cuts, store_revenue_shifts
+from tendero.session import materialize
 from tendero.sources.tables import read_table
 
 DAY = dt.date(2026, 1, 5)
@@ -52,6 +54,18 @@ def test_products_of_one_day_are_no_sequence(spark):
     assert found == {(1,), (2,), (1, 1), (2, 1)}
 
 
+def test_sequences_write_sales_once_for_each_customer_and_product(spark, monkeypatch):
+    written = {}
+
+    def keep(df, name):
+        written[name] = materialize(df, name)
+        return written[name]
+
+    monkeypatch.setattr(sequences, "materialize", keep)
+    purchase_sequences(_fact(spark, [(c, d, p) for c in range(3) for d in range(5) for p in range(2)]))
+    assert written["bought_days"].count() == 3 * 2
+
+
 def test_time_to_second_purchase_by_hand(spark):
     rows = [(1, 0, 1), (1, 0, 2), (1, 5, 1), (2, 5, 1), (3, 0, 1), (3, 10, 1)]
     found = [tuple(r) for r in time_to_second_purchase(_fact(spark, rows)).orderBy("days").collect()]
